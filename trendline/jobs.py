@@ -11,13 +11,21 @@ quarantine) write under a fresh folder of the session's shared folder
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from trendline.operators import archive as AR
+from trendline.operators import feed_quality as FQ
 from trendline.operators import filters as FL
+from trendline.operators import graph as GRAPH
+from trendline.operators import groups as GR
 from trendline.operators import mentions as M
+from trendline.operators import sketches as SK
+from trendline.operators import topics as TP
 from trendline.operators import windows as W
 from trendline.plans import trending as T
-from trendline.session import configure
-from trendline.sources.feed import read_lines, read_table, table_path
+from trendline.session import configure, work_dir
+from trendline.sinks.leaderboard import read_text_by_window, write_lines_by_day, write_text_by_window
+from trendline.sources.feed import LINES_SCHEMA, read_lines, read_table, table_path
 
 
 def lines_of(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -134,3 +142,119 @@ def trending_topics_replay_day(spark: SparkSession, tables_dir: str) -> DataFram
 def trending_topics_per_watch(spark: SparkSession, tables_dir: str) -> DataFrame:
     watchlist = read_table(spark, tables_dir, "geo_watchlist")
     return T.trending_topics_per_watch(lines_of(spark, tables_dir), watchlist)
+
+
+# --- feed validation and bookkeeping -------------------------------------------
+
+def classify_feed_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return FQ.classify_feed_lines(lines_of(spark, tables_dir))
+
+
+def quarantine_malformed_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write blank and malformed lines to a quarantine table; return it read back."""
+    path = work_dir(spark, "quarantine") + "/lines"
+    quarantine_lines(lines_of(spark, tables_dir), path)
+    return spark.read.parquet(path).select(*LINES_SCHEMA.fieldNames())
+
+
+def quarantine_lines(lines: DataFrame, path: str) -> DataFrame:
+    """Write the bad lines under ``path`` (one partition per arrival day, replaced on
+    rerun) and return the good lines for parsing."""
+    bad, good = FQ.split_quarantine(lines)
+    write_lines_by_day(bad, path)
+    return good
+
+
+def feed_health_by_minute(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return FQ.feed_health_by_minute(lines_of(spark, tables_dir))
+
+
+def landed_file_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return FQ.landed_file_summary(lines_of(spark, tables_dir))
+
+
+def late_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return FQ.late_arrivals(lines_of(spark, tables_dir))
+
+
+def dedupe_feed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return FQ.dedupe_feed_documents(lines_of(spark, tables_dir))
+
+
+def archive_feed_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Archive the feed into day partitions; return the folder read back."""
+    path = work_dir(spark, "feed-by-day") + "/lines"
+    write_lines_by_day(lines_of(spark, tables_dir), path)
+    return spark.read.parquet(path).select(
+        *LINES_SCHEMA.fieldNames(), F.col("day").cast("date").alias("day"))
+
+
+# --- archive, groups and places ---------------------------------------------------
+
+def archive_of(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table(spark, tables_dir, "rsvp_archive")
+
+
+def archive_trending_topics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return AR.archive_trending_topics(archive_of(spark, tables_dir))
+
+
+def attendance_by_event(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return AR.attendance_by_event(archive_of(spark, tables_dir))
+
+
+def top_groups_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    directory = read_table(spark, tables_dir, "group_directory")
+    return GR.top_groups_daily(lines_of(spark, tables_dir), directory)
+
+
+def orphan_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    directory = read_table(spark, tables_dir, "group_directory")
+    return GR.orphan_groups(lines_of(spark, tables_dir), directory)
+
+
+def place_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return GR.place_scores(lines_of(spark, tables_dir))
+
+
+# --- topics -------------------------------------------------------------------------
+
+def member_reach_per_topic(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return TP.member_reach_per_topic(lines_of(spark, tables_dir))
+
+
+def approx_member_reach_per_topic(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return SK.approx_member_reach_per_topic(lines_of(spark, tables_dir))
+
+
+def approx_heavy_topics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return SK.approx_heavy_topics(lines_of(spark, tables_dir))
+
+
+def feed_latency_percentiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return SK.feed_latency_percentiles(lines_of(spark, tables_dir))
+
+
+def topic_display_names(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return TP.topic_display_names(lines_of(spark, tables_dir))
+
+
+def topic_score_change(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return TP.topic_score_change(lines_of(spark, tables_dir))
+
+
+def topic_cooccurrence(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return TP.topic_cooccurrence(lines_of(spark, tables_dir))
+
+
+def topic_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return GRAPH.topic_clusters(lines_of(spark, tables_dir))
+
+
+# --- sinks ----------------------------------------------------------------------------
+
+def leaderboard_text_by_window(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the 30 s / 10 s top-20 names as text per window; return the files read back."""
+    path = work_dir(spark, "leaderboard-text") + "/windows"
+    write_text_by_window(trending_topics(spark, tables_dir), path)
+    return read_text_by_window(spark, path)
