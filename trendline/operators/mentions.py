@@ -28,9 +28,16 @@ _PLACE_PATHS = {
 
 
 def with_document(lines: DataFrame, *keep: str) -> DataFrame:
-    """``lines`` reduced to ``keep`` plus ``doc``, the parsed VARIANT (NULL if malformed)."""
+    """``lines`` reduced to ``keep`` plus ``doc``, the parsed VARIANT (NULL if malformed).
+
+    The document comes out of a one-row generator.  Catalyst neither pushes a
+    filter on fields of ``doc`` below a generator nor merges projections
+    across it, so the parse, the costliest expression of every job, is
+    evaluated once per line however the fields are used afterwards.
+    """
     configure(lines.sparkSession)
-    return lines.select(*keep, J.parse_document(F.col("value")).alias("doc"))
+    parsed = F.struct(J.parse_document(F.col("value")).alias("doc"))
+    return lines.select(*keep, F.inline(F.array(parsed)))
 
 
 def weight_of(doc: Column) -> Column:

@@ -10,9 +10,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from trendline.functions import rsvp_json as J
-from trendline.functions.time import utc_day
+from trendline.functions.time import bucket_end_ms, epoch_ms, utc_day
 from trendline.operators.mentions import topic_mentions, topic_of, with_document
-from trendline.operators.windows import rank_topics, topic_scores
 
 
 def distinct_topics(doc: Column) -> Column:
@@ -57,21 +56,35 @@ def topic_display_names(lines: DataFrame) -> DataFrame:
 
 
 def topic_score_change(lines: DataFrame, *, window_s: int = 3600, n: int = 20) -> DataFrame:
-    """Topics whose score grew most against the previous window (tumbling windows)."""
-    scores = topic_scores(topic_mentions(lines), window_s, window_s)
-    previous = scores.select(
-        (F.col("window_end_ms") + F.lit(window_s * 1000)).alias("window_end_ms"), "topic",
-        F.col("score").alias("prev_score"))
-    joined = scores.join(previous, ["window_end_ms", "topic"], "left").select(
-        "window_end_ms", "topic", "score",
-        F.coalesce("prev_score", F.lit(0)).cast("bigint").alias("prev_score"))
-    changed = joined.withColumn("change", F.col("score") - F.col("prev_score"))
+    """Topics whose score grew most against the previous window (tumbling windows).
+
+    Each mention counts once toward its own window's score and once toward
+    the next window's ``prev_score``, so one aggregation (partial, then
+    final) yields both numbers without joining the scores to themselves.
+    """
+    size_ms = window_s * 1000
+    mentions = topic_mentions(lines)
+    end = bucket_end_ms(epoch_ms(F.col("arrival_ts")), window_s)
+    zero = F.lit(0).cast("bigint")
+    both = mentions.select(
+        "topic",
+        F.inline(F.array(
+            F.struct(end.alias("window_end_ms"), F.col("weight").alias("cur"),
+                     zero.alias("prev"), F.lit(True).alias("present")),
+            F.struct((end + F.lit(size_ms)).alias("window_end_ms"), zero.alias("cur"),
+                     F.col("weight").alias("prev"), F.lit(False).alias("present")),
+        )))
+    sums = both.groupBy("window_end_ms", "topic").agg(
+        F.sum("cur").alias("score"), F.sum("prev").alias("prev_score"),
+        F.max("present").alias("present"))
+    changed = sums.where("present").withColumn("change", F.col("score") - F.col("prev_score"))
     order = Window.partitionBy("window_end_ms").orderBy(F.desc("change"), F.asc("topic"))
     return changed.withColumn("rank", F.row_number().over(order)).where(
         F.col("rank") <= F.lit(n)).select(
         F.col("window_end_ms").cast("bigint").alias("window_end_ms"),
         F.col("rank").cast("bigint").alias("rank"), "topic",
-        F.col("score").cast("bigint").alias("score"), "prev_score",
+        F.col("score").cast("bigint").alias("score"),
+        F.col("prev_score").cast("bigint").alias("prev_score"),
         F.col("change").cast("bigint").alias("change"))
 
 
