@@ -122,13 +122,14 @@ def test_ingest_appends_each_line_once(spark, tmp_path):
 def test_text_sink_rewrites_a_window_in_place(spark, tmp_path):
     path = str(tmp_path / "text")
     board = spark.createDataFrame(
-        [(10_000, 1, "x"), (10_000, 2, "y"), (20_000, 1, "z")],
+        [(10_000, 1, "x"), (10_000, 2, "y"), (10_000, 3, ""), (20_000, 1, "z")],
         "window_end_ms bigint, rank bigint, topic string")
     L.write_text_by_window(board, path)
     L.write_text_by_window(board.where("window_end_ms = 10000"), path)
     L.write_text_by_window(spark.createDataFrame([(20_000, 1, "w")], board.schema), path)
     got = L.read_text_by_window(spark, path).collect()
-    assert sorted(tuple(r) for r in got) == [(10_000, 1, "x"), (10_000, 2, "y"), (20_000, 1, "w")]
+    assert sorted(tuple(r) for r in got) == [
+        (10_000, 1, "x"), (10_000, 2, "y"), (10_000, 3, ""), (20_000, 1, "w")]
     folders = sorted(n for n in os.listdir(path) if not n.startswith(("_", ".")))
     assert folders == ["window_end_ms=10000", "window_end_ms=20000"]
 

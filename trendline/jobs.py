@@ -195,6 +195,11 @@ def archive_of(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "rsvp_archive")
 
 
+def merge_rsvp_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The latest version of every RSVP in the archive."""
+    return AR.merge_rsvp_versions(archive_of(spark, tables_dir))
+
+
 def archive_trending_topics(spark: SparkSession, tables_dir: str) -> DataFrame:
     return AR.archive_trending_topics(archive_of(spark, tables_dir))
 

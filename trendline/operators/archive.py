@@ -15,6 +15,41 @@ from pyspark.sql import functions as F
 from trendline.functions.time import bucket_end_ms
 from trendline.operators.windows import rank_topics
 
+# Reference statements of the archive reports in plain SQL (DuckDB dialect),
+# over a table named rsvp_archive; the tests compare the jobs with them.
+LATEST_VERSIONS_SQL = """
+SELECT * FROM rsvp_archive
+QUALIFY row_number() OVER (PARTITION BY rsvp_id ORDER BY mtime DESC) = 1
+"""
+
+ATTENDANCE_BY_EVENT_SQL = f"""
+WITH latest AS ({LATEST_VERSIONS_SQL})
+SELECT event.event_id AS event_id,
+       count(*)::BIGINT AS yes_rsvps,
+       sum(coalesce(guests, 0)::BIGINT + 1)::BIGINT AS people
+FROM latest
+WHERE response = 'yes'
+GROUP BY event.event_id
+"""
+
+ARCHIVE_TRENDING_TOPICS_SQL = f"""
+WITH latest AS ({LATEST_VERSIONS_SQL}),
+mentions AS (
+  SELECT mtime, coalesce(guests, 0)::BIGINT + 1 AS weight,
+         lower(coalesce(t.topic_name, '')) AS topic
+  FROM latest, unnest("group".group_topics) AS u(t)
+),
+scores AS (
+  SELECT ((mtime // 3600000) + 1) * 3600000 AS window_end_ms, topic, sum(weight) AS score
+  FROM mentions GROUP BY ALL
+)
+SELECT window_end_ms::BIGINT AS window_end_ms,
+       row_number() OVER (PARTITION BY window_end_ms ORDER BY score DESC, topic)::BIGINT AS rank,
+       topic, score::BIGINT AS score
+FROM scores
+QUALIFY rank <= 20
+"""
+
 
 def merge_rsvp_versions(archive: DataFrame) -> DataFrame:
     """The latest version of every RSVP, with the archive's columns."""

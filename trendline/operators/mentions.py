@@ -121,7 +121,8 @@ def malformed_sentinel(lines: DataFrame) -> DataFrame:
         "line_id", "arrival_ts", F.inline(F.array(sentinel_row())))
 
 
-def topic_mentions(lines: DataFrame, *, event_time: bool = False) -> DataFrame:
+def topic_mentions(lines: DataFrame, *, event_time: bool = False,
+                   carry: tuple[str, ...] = ()) -> DataFrame:
     """Feed lines to mentions (the core of every leaderboard).
 
     * malformed line -> one sentinel mention (topic "", weight 0, place "")
@@ -130,13 +131,14 @@ def topic_mentions(lines: DataFrame, *, event_time: bool = False) -> DataFrame:
 
     With ``event_time=True`` a column ``mtime`` (BIGINT epoch ms, the
     document's own modification time when it is a JSON integer) is added.
+    Columns named in ``carry`` are passed through from the line.
 
     Per-line fields are computed once, beside the list of topic names; the
     generator then pairs each name with them.  Because every mention column
     comes out of the generator, filters on place stay above it and cannot
     drag the JSON parse into a second operator.
     """
-    keep = ["line_id", "arrival_ts"]
+    keep = ["line_id", "arrival_ts", *carry]
     docs = with_document(lines, *keep)
     doc = F.col("doc")
     extra = [J.integer_at(doc, "$.mtime").alias("mtime")] if event_time else []

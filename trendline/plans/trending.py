@@ -131,3 +131,32 @@ __all__ = [
     "trending_topics", "trending_topics_replay_day", "trending_topics_by_country",
     "trending_topics_per_watch", "arrival_day", "normalize_argument",
 ]
+
+
+def trending_topics_with_lateness(lines: DataFrame, *, lateness_s: int = 60,
+                                  window_s: int = DEFAULT_WINDOW_S,
+                                  slide_s: int = DEFAULT_SLIDE_S, n: int | None = DEFAULT_N,
+                                  batch_col: str = "landed_file") -> DataFrame:
+    """What the streaming leaderboard publishes when each ``batch_col`` value is one
+    micro-batch, taken in ascending order, recomputed as one batch job.
+
+    The watermark of a batch is the latest arrival in all earlier batches
+    minus ``lateness_s``; a mention counts only in windows ending after it.
+    Useful to audit a live run or to replay it after changing the lateness.
+    """
+    from trendline.operators.windows import assign_windows, rank_topics
+
+    batches = lines.groupBy(batch_col).agg(F.max("arrival_ts").alias("batch_max"))
+    earlier = Window.orderBy(batch_col).rowsBetween(Window.unboundedPreceding, -1)
+    marks = batches.select(
+        batch_col,
+        (F.floor(F.unix_micros(F.max("batch_max").over(earlier)) / 1000)
+         - F.lit(int(lateness_s) * 1000)).alias("watermark_ms"))
+    marked = lines.select("line_id", "arrival_ts", "value", batch_col).join(marks, batch_col)
+    mentions = topic_mentions(marked, carry=("watermark_ms",))
+    windowed = assign_windows(mentions.select("watermark_ms", "topic", "weight", "arrival_ts"),
+                              F.col("arrival_ts"), window_s, slide_s)
+    counted = windowed.where(F.col("watermark_ms").isNull()
+                             | (F.col("window_end_ms") > F.col("watermark_ms")))
+    scores = counted.groupBy("window_end_ms", "topic").agg(F.sum("weight").alias("score"))
+    return rank_topics(scores, n=n)

@@ -40,7 +40,7 @@ def read_text_by_window(spark: SparkSession, path: str) -> DataFrame:
     files = spark.read.text(path, wholetext=True)
     lines = files.select(
         F.col("window_end_ms").cast("bigint").alias("window_end_ms"),
-        F.posexplode(F.split(F.regexp_replace("value", "\n$", ""), "\n")).alias("pos", "topic"))
+        F.posexplode(F.split(F.regexp_replace("value", "\n\\z", ""), "\n")).alias("pos", "topic"))
     return lines.select("window_end_ms", (F.col("pos") + 1).cast("bigint").alias("line_no"), "topic")
 
 
