@@ -1,4 +1,4 @@
-"""Lines to mentions: the reference documents, JSON edge cases, and brute-force checks."""
+"""Lines to mentions: example RSVP documents, JSON edge cases, and brute-force checks."""
 
 import json
 import os

@@ -1,4 +1,4 @@
-"""Archive reports against their reference SQL, run by DuckDB over the same parquet."""
+"""Archive reports against their SQL statements, run by DuckDB over the same parquet."""
 
 import os
 from collections import Counter

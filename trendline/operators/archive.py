@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from trendline.functions.time import bucket_end_ms
 from trendline.operators.windows import rank_topics
 
-# Reference statements of the archive reports in plain SQL (DuckDB dialect),
+# Plain-SQL statements of the archive reports (DuckDB dialect),
 # over a table named rsvp_archive; the tests compare the jobs with them.
 LATEST_VERSIONS_SQL = """
 SELECT * FROM rsvp_archive
