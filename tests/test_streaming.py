@@ -143,3 +143,12 @@ def test_day_archive_keeps_every_line_and_replaces_days(spark, tmp_path):
     assert sorted(r.line_id for r in got.collect()) == [1, 2, 3, 4]
     assert sorted(str(r.day) for r in got.select("day").distinct().collect()) == [
         "1970-01-01", "1970-01-02", "1970-01-03"]
+
+
+def test_batch_replay_of_late_data_matches_the_stream_rule(spark):
+    batches = [[(5, topic_line("a"))], [(25, "{}")], [(6, topic_line("late"))], [(100, "{}")]]
+    rows = [(t, v) for batch in batches for t, v in batch]
+    lines = lines_frame(spark, rows)  # one landed file per row, in order
+    got = T.trending_topics_with_lateness(lines, lateness_s=0).collect()
+    windows = {t: sorted(r.window_end_ms for r in got if r.topic == t) for t in ("a", "late")}
+    assert windows == {"a": [10_000, 20_000, 30_000], "late": [30_000]}
