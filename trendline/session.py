@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -49,9 +48,6 @@ def shared_dir(spark: SparkSession) -> str:
 
 
 def work_dir(spark: SparkSession, name: str) -> str:
-    """A fresh, unique folder under the shared folder for one run of a job."""
+    """A fresh path under the shared folder for one run of a job; Spark makes it on the first write."""
     base = shared_dir(spark)
-    path = base.rstrip("/") + f"/trendline-work/{name}-{uuid.uuid4().hex[:12]}"
-    if "://" not in path or path.startswith("file:"):
-        os.makedirs(path.replace("file:", "", 1), exist_ok=True)
-    return path
+    return base.rstrip("/") + f"/trendline-work/{name}-{uuid.uuid4().hex[:12]}"
