@@ -22,6 +22,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from trendline.llm.skew import join_to_groups
+
 BITS_PER_ROW = 16
 BITS_SET = 4
 MAX_WORDS = 1 << 20
@@ -70,7 +72,7 @@ def group_copies(docs: DataFrame, *, key: str = "doc_id", text: str = "text",
     marked = _with_maybe(rows, max_words).select("key", "maybe", F.sha2("text", 256).alias("sha"))
     maybe = marked.where("maybe").select("key", "sha")
     groups = maybe.groupBy("sha").agg(F.max("key").alias("keep_id"), F.count(F.lit(1)).alias("group_size"))
-    repeated = maybe.join(groups, "sha").select(
+    repeated = join_to_groups(maybe, groups, ["sha"], "key").select(
         "key", "keep_id", "group_size", F.col("key").eqNullSafe(F.col("keep_id")).alias("kept"), "sha")
     single = marked.where("NOT maybe").select(
         "key", F.col("key").alias("keep_id"), F.lit(1).cast("bigint").alias("group_size"), F.lit(True).alias("kept"), "sha")
