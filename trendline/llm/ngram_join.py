@@ -30,6 +30,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trendline.llm.signature_tree import BITMAP_WORDS, bitmaps, overlap_test, spanning_links
+from trendline.llm.skew import join_to_groups
 from trendline.llm.words import Chunk, chunks, hash_items, mix, per_text
 from trendline.operators.graph import connected_components
 from trendline.session import shared_dir
@@ -167,7 +168,8 @@ def similar_groups(docs: DataFrame, *, key: str = "doc_id", text: str = "text",
 
     merged = connected_components(links).withColumnsRenamed({"node": "speaker", "label": "component_id"})
     classes = classes.join(merged, "speaker", "left").select(*digest, F.coalesce("component_id", "speaker").alias("component_id"))
-    linked = sketches.where("n > 0 AND key IS NOT NULL").select("key", "n", *digest).join(classes, digest).select("key", "n", "component_id")
+    linked = sketches.where("n > 0 AND key IS NOT NULL").select("key", "n", *digest)
+    linked = join_to_groups(linked, classes, digest, "key").select("key", "n", "component_id")
     alone = sketches.where("n = 0 OR key IS NULL").select("key", "n", F.col("key").alias("component_id"))
     return linked.union(alone).toDF(key, "n_shingles", "component_id")
 
