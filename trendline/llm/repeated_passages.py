@@ -33,10 +33,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from trendline.llm.skew import join_to_groups
 from trendline.llm.words import Chunk, chunks, hash_items, ragged_range
 from trendline.session import shared_dir
 
 _SPANS = "array<struct<first:int,last:int>>"
+_LAST_BITS = 16  # a zone's windows all contain its anchor, so they are fewer than a window's words
 
 
 def _anchors(chunk: Chunk, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -68,8 +70,7 @@ def _zones(batches: Iterable[pa.RecordBatch], length: int) -> Iterator[pa.Record
         yield pa.RecordBatch.from_arrays([
             chunk.rows.column(0).take(pa.array(rows)), chunk.rows.column(1).take(pa.array(rows)),
             pa.array(hashes[at[begin]].view(np.int64)), pa.array(whole.view(np.int64)),
-            pa.array((first[begin] - base).astype(np.int32)), pa.array((first[last] - base).astype(np.int32))],
-            ["key", "hash", "anchor", "zone", "first", "last"])
+            pa.array(first[begin] - base << _LAST_BITS | first[last] - first[begin])], ["key", "hash", "anchor", "zone", "spot"])
 
 
 def _spans(chunk: Chunk) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -118,27 +119,38 @@ def _without(batches: Iterable[pa.RecordBatch], length: int) -> Iterator[pa.Reco
 def remove_repeats(docs: DataFrame, *, key: str = "doc_id", text: str = "text", length: int = 35) -> DataFrame:
     """``key, n_words, n_removed, text``: every row's text without repeated passages, words joined by one space."""
     shared_dir(docs.sparkSession)
+    if not 4 <= length < 1 << _LAST_BITS:
+        raise ValueError(f"length must be from 4 to {(1 << _LAST_BITS) - 1} words")
     kind = docs.schema[key].dataType.simpleString()
-    body = docs.select(F.col(key).alias("key"), F.hash(text).alias("hash"), F.coalesce(F.col(text), F.lit("")).alias("text"))
-    rows = body.mapInArrow(lambda b: _zones(b, length), f"key {kind}, hash int, anchor long, zone long, first int, last int")
-    zones = rows.groupBy("anchor", "zone").agg(F.count(F.lit(1)).alias("n"), F.min("key").alias("speaker"))
+    body = docs.select(F.col(key).alias("key"), F.coalesce(F.col(text), F.lit("")).alias("text"))
+    body = body.select("key", F.coalesce(F.col("key").cast("string"), F.lit("")).alias("id"), F.hash("text").alias("hash"), "text")
+    rows = body.select("key", "hash", "text").mapInArrow(
+        lambda b: _zones(b, length), f"key {kind}, hash int, anchor long, zone long, spot long")
+
     anchors = rows.groupBy("anchor").agg(F.count(F.lit(1)).alias("total"), F.min("zone").alias("a"), F.max("zone").alias("b"))
-    zones = zones.join(anchors.where("total > 1"), "anchor").select(
-        "anchor", "zone", "speaker", (F.col("n") > 1).alias("repeated"), (F.col("a") != F.col("b")).alias("compare"))
-    seeds = rows.join(zones, ["anchor", "zone"]).withColumn(
-        "compare", F.col("compare") & F.col("key").eqNullSafe(F.col("speaker"))).where("repeated OR compare").select(
-        F.coalesce(F.col("key").cast("string"), F.lit("")).alias("id"), "hash", "first", "last", "repeated", "compare").checkpoint()
-    body = body.withColumn("id", F.coalesce(F.col("key").cast("string"), F.lit("")))
+    anchors = anchors.where("total > 1").select("anchor", (F.col("a") == F.col("b")).alias("same"))
+    shared = join_to_groups(rows, anchors, ["anchor"], "spot", salts=1)
+    mixed = shared.where("NOT same").drop("same")
+    zones = mixed.groupBy("anchor", "zone").agg(F.count(F.lit(1)).alias("n"), F.min("key").alias("speaker"))
+    mixed = join_to_groups(mixed, zones, ["anchor", "zone"], "spot", salts=1).select(
+        "key", "hash", "spot", (F.col("n") > 1).alias("repeated"), F.col("key").eqNullSafe(F.col("speaker")).alias("compare"))
+    seeds = shared.where("same").select("key", "hash", "spot", F.lit(True).alias("repeated"), F.lit(False).alias("compare"))
+    seeds = seeds.union(mixed.where("repeated OR compare")).checkpoint()
+    first = F.shiftright("spot", _LAST_BITS)
+    seeds = seeds.select(
+        F.coalesce(F.col("key").cast("string"), F.lit("")).alias("id"), "hash", first.cast("int").alias("first"),
+        (first + F.col("spot").bitwiseAND(F.lit((1 << _LAST_BITS) - 1))).cast("int").alias("last"), "repeated", "compare")
 
     def joined(spans: DataFrame, how: str) -> DataFrame:
         lists = spans.groupBy("id", "hash").agg(F.collect_list(F.struct("first", "last")).alias("spans"))
         return body.join(lists, ["id", "hash"], how).select("key", "hash", "text", F.coalesce(
             "spans", F.array().cast(_SPANS)).alias("spans"))
 
+    # Not cut off by a checkpoint: within one plan the texts are shuffled once for both joins.
     single = joined(seeds.where("compare"), "inner").mapInArrow(
-        lambda b: _windows(b, length), f"key {kind}, hash int, left long, right long, first int").checkpoint()
+        lambda b: _windows(b, length), f"key {kind}, hash int, left long, right long, first int")
     again = single.groupBy("left", "right").count().where("count > 1").select("left", "right")
-    single = single.join(again, ["left", "right"]).select(
+    single = join_to_groups(single, again, ["left", "right"], "first", salts=1).select(
         F.coalesce(F.col("key").cast("string"), F.lit("")).alias("id"), "hash", "first", F.col("first").alias("last"))
     found = seeds.where("repeated").select("id", "hash", "first", "last").union(single)
     return joined(found, "left").mapInArrow(
