@@ -129,7 +129,7 @@ def remove_repeats(docs: DataFrame, *, key: str = "doc_id", text: str = "text",
 
     anchors = rows.groupBy("anchor").agg(F.count(F.lit(1)).alias("total"), F.min("zone").alias("a"), F.max("zone").alias("b"))
     anchors = anchors.where("total > 1").select("anchor", (F.col("a") == F.col("b")).alias("same"))
-    shared = join_to_groups(rows, anchors, ["anchor"], "spot", salts=1)
+    shared = join_to_groups(rows, anchors, ["anchor"], "spot", salts=1).checkpoint()  # a small part of all rows, read three times
     mixed = shared.where("NOT same").drop("same")
     zones = mixed.groupBy("anchor", "zone").agg(F.count(F.lit(1)).alias("n"), F.min("key").alias("speaker"))
     mixed = join_to_groups(mixed, zones, ["anchor", "zone"], "spot", salts=1).select(
