@@ -47,13 +47,21 @@ def cut_hashes(terms: Column) -> Column:
     """Hash the sorted distinct ``terms`` of each of the text's random lexicon subsets; empty cuts give none."""
     level = F.floor(F.log(4.0, F.greatest(F.size(terms), F.lit(1)))).cast("int")
 
-    def cut(i: Column) -> Column:
-        at, slot = level + F.floor(i / SLOTS).cast("int"), i % SLOTS
-        one_in = F.call_function("shiftleft", F.lit(1).cast("bigint"), at * 2)
-        own = F.filter(terms, lambda t: F.xxhash64(t, slot).bitwiseAND(one_in - 1) == 0)
-        return F.transform(F.array(own), lambda x: F.when(F.size(x) > 0, F.hash(x, at, slot)))[0]
+    def one_in(at: Column) -> Column:
+        return F.call_function("shiftleft", F.lit(1).cast("bigint"), at * 2) - 1
 
-    return F.array_compact(F.transform(F.sequence(F.lit(0), F.lit(2 * SLOTS - 1)), cut))
+    def kept(terms: Column, at: Column, slot: Column) -> Column:
+        return F.filter(terms, lambda t: F.xxhash64(t, slot).bitwiseAND(one_in(at)) == 0)
+
+    def cuts(own: Column, slot: Column) -> Column:  # the sparser subset lies inside the denser one
+        return F.transform(F.array(F.struct(own.alias("a"), kept(own, level + 1, slot).alias("b"))), lambda x: F.array(
+            F.when(F.size(x["a"]) > 0, F.hash(x["a"], level, slot)),
+            F.when(F.size(x["b"]) > 0, F.hash(x["b"], level + 1, slot))))[0]
+
+    def both(slot: Column) -> Column:
+        return F.transform(F.array(kept(terms, level, slot)), lambda own: cuts(own, slot))[0]
+
+    return F.array_compact(F.flatten(F.transform(F.sequence(F.lit(0), F.lit(SLOTS - 1)), both)))
 
 
 def likeness(a: Column, b: Column) -> Column:
