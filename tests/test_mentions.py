@@ -171,5 +171,5 @@ def test_mentions_have_no_nulls(spark, odd_tables):
 def test_document_is_parsed_once_even_under_a_place_filter(spark, small_tables):
     lines, _ = _table_values(spark, small_tables)
     plan = FL.filter_geo(M.topic_mentions(lines), country="us")._jdf.queryExecution().optimizedPlan().toString()
-    assert plan.count("parseJson") == 3  # one parse, read three times in a single projection
+    assert plan.count("parseJson") == 1  # one parse, read three times in a single projection
     assert plan.count("Project") >= 1

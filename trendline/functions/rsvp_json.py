@@ -33,12 +33,16 @@ BLANK_CHARS = " \t\r\n"
 _WHOLE_DECIMAL = r"^-?[0-9]+(\.0*)?$"
 
 
-def parse_document(value: Column) -> Column:
-    """VARIANT of the line's JSON document, or SQL NULL if it is not strict JSON.
+def parse_wrapped(value: Column) -> Column:
+    """The line and the end marker as one VARIANT array; SQL NULL if that is not JSON."""
+    return F.try_parse_json(F.concat(F.lit("["), value, F.lit("\n," + _END_JSON + "]")))
+
+
+def document_of(wrapped: Column) -> Column:
+    """VARIANT of the document in a wrapped line, or SQL NULL if the line is not strict JSON.
 
     Valid JSON ``null`` gives a VARIANT null, not SQL NULL.
     """
-    wrapped = F.try_parse_json(F.concat(F.lit("["), value, F.lit("\n," + _END_JSON + "]")))
     complete = (
         (F.try_variant_get(wrapped, "$[1]", "string") == F.lit(END_MARKER))
         & F.try_variant_get(wrapped, "$[2]", "variant").isNull()

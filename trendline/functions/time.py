@@ -30,12 +30,3 @@ def bucket_end_ms(ms: Column, seconds: int) -> Column:
     """End (epoch ms) of the epoch-aligned bucket of ``seconds`` holding epoch ms ``ms``."""
     size = seconds * 1000
     return ((F.floor(ms / size) + 1) * size).cast("bigint")
-
-
-def day_bounds_ms(day: str) -> tuple[int, int]:
-    """Epoch ms of ``[day 00:00, next day 00:00)`` UTC for an ISO date string."""
-    import datetime as dt
-
-    start = dt.datetime.fromisoformat(day).replace(tzinfo=dt.timezone.utc)
-    begin = int(start.timestamp() * 1000)
-    return begin, begin + 86_400_000

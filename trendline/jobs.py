@@ -11,7 +11,6 @@ quarantine) write under a fresh folder of the session's shared folder
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from trendline.operators import archive as AR
 from trendline.operators import feed_quality as FQ
@@ -24,13 +23,15 @@ from trendline.operators import topics as TP
 from trendline.operators import windows as W
 from trendline.plans import trending as T
 from trendline.session import configure, work_dir
-from trendline.sinks.leaderboard import read_text_by_window, write_lines_by_day, write_text_by_window
-from trendline.sources.feed import LINES_SCHEMA, read_lines, read_table, table_path
+from trendline.sinks.leaderboard import read_by_day, read_text_by_window, write_lines_by_day, write_text_by_window
+from trendline.sources.feed import read_lines, read_table, table_path
 
 
 def lines_of(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The feed's lines, dealt over ``trendline.feed.partitions`` partitions if the session sets it."""
     configure(spark)
-    return read_lines(spark, table_path(tables_dir, "rsvp_lines"))
+    partitions = spark.conf.get("trendline.feed.partitions", None)
+    return read_lines(spark, table_path(tables_dir, "rsvp_lines"), partitions=int(partitions) if partitions else None)
 
 
 # --- mentions and their parts -------------------------------------------------
@@ -151,10 +152,12 @@ def classify_feed_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def quarantine_malformed_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Write blank and malformed lines to a quarantine table; return it read back."""
-    path = work_dir(spark, "quarantine") + "/lines"
-    quarantine_lines(lines_of(spark, tables_dir), path)
-    return spark.read.parquet(path).select(*LINES_SCHEMA.fieldNames())
+    """Write blank and malformed lines to a quarantine table and the others' mentions to
+    another; return the quarantined lines read back."""
+    path = work_dir(spark, "quarantine")
+    good = quarantine_lines(lines_of(spark, tables_dir), path + "/lines")
+    M.topic_mentions(good).write.mode("overwrite").parquet(path + "/mentions")
+    return read_by_day(spark, path + "/lines").drop("day")
 
 
 def quarantine_lines(lines: DataFrame, path: str) -> DataFrame:
@@ -185,8 +188,7 @@ def archive_feed_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Archive the feed into day partitions; return the folder read back."""
     path = work_dir(spark, "feed-by-day") + "/lines"
     write_lines_by_day(lines_of(spark, tables_dir), path)
-    return spark.read.parquet(path).select(
-        *LINES_SCHEMA.fieldNames(), F.col("day").cast("date").alias("day"))
+    return read_by_day(spark, path)
 
 
 # --- archive, groups and places ---------------------------------------------------

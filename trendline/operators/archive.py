@@ -72,7 +72,8 @@ def archive_mentions(versions: DataFrame) -> DataFrame:
 def archive_trending_topics(archive: DataFrame, *, window_s: int = 3600,
                             n: int = 20) -> DataFrame:
     """Top ``n`` topics per tumbling window of ``mtime``, each RSVP counted once."""
-    mentions = archive_mentions(merge_rsvp_versions(archive))
+    mentions = archive_mentions(merge_rsvp_versions(archive.select(
+        "rsvp_id", "mtime", "guests", F.struct("group.group_topics").alias("group"))))
     scores = (mentions.groupBy(bucket_end_ms(F.col("mtime"), window_s).alias("window_end_ms"), "topic")
                       .agg(F.sum("weight").alias("score")))
     return rank_topics(scores, n=n)
@@ -80,7 +81,8 @@ def archive_trending_topics(archive: DataFrame, *, window_s: int = 3600,
 
 def attendance_by_event(archive: DataFrame) -> DataFrame:
     """Per event: yes-RSVPs and people (guests + 1) over the latest versions."""
-    latest = merge_rsvp_versions(archive).where(F.col("response") == F.lit("yes"))
+    needed = archive.select("rsvp_id", "mtime", "response", "guests", F.struct("event.event_id").alias("event"))
+    latest = merge_rsvp_versions(needed).where(F.col("response") == F.lit("yes"))
     people = F.coalesce(F.col("guests"), F.lit(0)).cast("bigint") + F.lit(1)
     return latest.groupBy(F.col("event.event_id").alias("event_id")).agg(
         F.count(F.lit(1)).cast("bigint").alias("yes_rsvps"),

@@ -58,10 +58,8 @@ def split_quarantine(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     Both halves keep the lines schema; the good half flows on to parsing.
     """
     cols = lines.columns
-    blank = J.is_blank(F.col("value"))
-    malformed = J.parse_document(F.col("value")).isNull()
-    bad_condition = blank | malformed
-    return lines.where(bad_condition).select(*cols), lines.where(~bad_condition).select(*cols)
+    judged = with_document(lines, *cols).select(*cols, (J.is_blank(F.col("value")) | F.col("doc").isNull()).alias("_bad"))
+    return judged.where("_bad").select(*cols), judged.where("NOT _bad").select(*cols)
 
 
 def feed_health_by_minute(lines: DataFrame) -> DataFrame:

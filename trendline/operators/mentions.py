@@ -30,14 +30,15 @@ _PLACE_PATHS = {
 def with_document(lines: DataFrame, *keep: str) -> DataFrame:
     """``lines`` reduced to ``keep`` plus ``doc``, the parsed VARIANT (NULL if malformed).
 
-    The document comes out of a one-row generator.  Catalyst neither pushes a
-    filter on fields of ``doc`` below a generator nor merges projections
-    across it, so the parse, the costliest expression of every job, is
-    evaluated once per line however the fields are used afterwards.
+    The parse, the costliest expression of every job, runs in a one-row
+    generator.  Catalyst neither pushes a filter on its result below a generator
+    nor merges projections across it, so every line is parsed once however the
+    fields are used afterwards.  Only the cheap check of the end marker stands
+    above it.
     """
     configure(lines.sparkSession)
-    parsed = F.struct(J.parse_document(F.col("value")).alias("doc"))
-    return lines.select(*keep, F.inline(F.array(parsed)))
+    parsed = F.struct(J.parse_wrapped(F.col("value")).alias("wrapped"))
+    return lines.select(*keep, F.inline(F.array(parsed))).select(*keep, J.document_of(F.col("wrapped")).alias("doc"))
 
 
 def weight_of(doc: Column) -> Column:

@@ -13,7 +13,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trendline.functions import rsvp_json as J
@@ -44,12 +44,18 @@ def approx_member_reach_per_topic(lines: DataFrame, *, window_s: int = 3600,
         F.hll_sketch_estimate(F.hll_union_agg("sketch")).cast("bigint").alias("members_estimate"))
 
 
+def _lag(arrival_ms: Column, mtime: Column) -> Column:
+    """Arrival less modification time, held at the BIGINT limits."""
+    limit = F.when(mtime < 0, F.lit((1 << 63) - 1)).when(mtime > 0, F.lit(-(1 << 63)))
+    return F.coalesce(F.try_subtract(arrival_ms, mtime), limit)
+
+
 def feed_latency_percentiles(lines: DataFrame, *, accuracy: int = 10_000) -> DataFrame:
     """Per UTC arrival hour: lines with an integer mtime and p50/p90/p99 of arrival - mtime."""
     docs = with_document(lines, "arrival_ts")
     lags = docs.select(
         bucket_start(F.col("arrival_ts"), 3600).alias("hour_start"),
-        (epoch_ms(F.col("arrival_ts")) - J.integer_at(F.col("doc"), "$.mtime")).alias("lag_ms"),
+        _lag(epoch_ms(F.col("arrival_ts")), J.integer_at(F.col("doc"), "$.mtime")).alias("lag_ms"),
     ).where(F.col("lag_ms").isNotNull())
     pct = F.percentile_approx("lag_ms", [0.5, 0.9, 0.99], accuracy)
     return lags.groupBy("hour_start").agg(
@@ -65,7 +71,7 @@ def approx_heavy_topics(lines: DataFrame, *, share: float = 0.01) -> DataFrame:
     mentions = topic_mentions(lines)
     daily = mentions.groupBy(utc_day(F.col("arrival_ts")).alias("day"), "topic").agg(
         F.sum("weight").alias("score"))
-    total = F.sum("score").over(Window.partitionBy("day"))
-    return daily.withColumn("total", total).where(
+    totals = daily.groupBy("day").agg(F.sum("score").alias("total"))  # a row per day
+    return daily.join(F.broadcast(totals), "day").where(
         F.col("score") >= F.col("total") * F.lit(share)).select(
         "day", "topic", F.col("score").cast("bigint").alias("score_estimate"))

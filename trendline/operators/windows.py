@@ -48,6 +48,16 @@ def assign_windows(df: DataFrame, time_col: Column, window_s: int, slide_s: int)
               .drop("_window"))
 
 
+def assign_windows_ms(df: DataFrame, ms: Column, window_s: int, slide_s: int) -> DataFrame:
+    """Copy each row into every window holding epoch milliseconds ``ms``, which may be any
+    BIGINT; adds ``window_end_ms``.  Windows whose bounds don't fit a BIGINT are left out."""
+    _check(window_s, slide_s)
+    slide_ms = slide_s * 1000
+    begin = F.try_subtract(ms, F.pmod(ms, F.lit(slide_ms)))
+    ends = [F.try_add(begin, F.lit(i * slide_ms)) for i in range(1, window_s // slide_s + 1)]
+    return df.withColumn("window_end_ms", F.explode(F.array_compact(F.array(*ends))))
+
+
 def sliding_window(mentions: DataFrame, window_s: int = 30, slide_s: int = 10) -> DataFrame:
     """One row per mention and window it falls in (``W / S`` rows per mention)."""
     out = assign_windows(mentions, F.col("arrival_ts"), window_s, slide_s)
@@ -116,12 +126,6 @@ def rank_topics(scores: DataFrame, *, keys: Sequence[str] = (), n: int | None =
         F.col("score").cast("bigint").alias("score"))
 
 
-def top_n_topics(ranked: DataFrame, n: int, *, keys: Sequence[str] = ()) -> DataFrame:
-    """Keep ranks ``1..n`` of an already ranked leaderboard."""
-    return ranked.where(F.col("rank") <= F.lit(int(n))).select(
-        "window_end_ms", *keys, "rank", "topic", "score")
-
-
 def topic_names(leaderboard: DataFrame) -> DataFrame:
     """Drop the score; ``rank`` carries the order of the names."""
     return leaderboard.select("window_end_ms", "rank", "topic")

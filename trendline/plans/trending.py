@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from trendline.operators.filters import filter_geo, normalize_argument
 from trendline.operators.mentions import topic_mentions
-from trendline.operators.windows import leaderboard, topic_scores
+from trendline.operators.windows import assign_windows, assign_windows_ms, leaderboard, rank_topics, topic_scores
 
 DEFAULT_N = 20
 DEFAULT_WINDOW_S = 30
@@ -43,11 +43,10 @@ def trending_topics(lines: DataFrame, *, window_s: int = DEFAULT_WINDOW_S,
     mentions = filter_geo(mentions, country, state, city)
     if drop_empty:
         mentions = mentions.where(F.col("topic") != F.lit(""))
-    time_col = None
     if event_time:
-        mentions = mentions.where(F.col("mtime").isNotNull())
-        time_col = F.timestamp_millis(F.col("mtime"))
-    return leaderboard(mentions, window_s, slide_s, n, time_col=time_col)
+        windowed = assign_windows_ms(mentions.where(F.col("mtime").isNotNull()), F.col("mtime"), window_s, slide_s)
+        return rank_topics(windowed.groupBy("window_end_ms", "topic").agg(F.sum("weight").alias("score")), n=n)
+    return leaderboard(mentions, window_s, slide_s, n)
 
 
 def arrival_day(lines: DataFrame, day: str) -> DataFrame:
@@ -133,6 +132,17 @@ __all__ = [
 ]
 
 
+def lateness_marks(lines: DataFrame, *, lateness_s: int = 60, batch_col: str = "landed_file") -> DataFrame:
+    """``batch_col, watermark_ms``: the latest arrival in all earlier files less the allowed lateness.
+
+    Null for the first file.  The running maximum sees one row per landed file.
+    """
+    batches = lines.groupBy(batch_col).agg(F.max("arrival_ts").alias("batch_max"))
+    earlier = Window.orderBy(batch_col).rowsBetween(Window.unboundedPreceding, -1)
+    return batches.select(batch_col, (F.floor(F.unix_micros(F.max("batch_max").over(earlier)) / 1000)
+                                      - F.lit(int(lateness_s) * 1000)).alias("watermark_ms"))
+
+
 def trending_topics_with_lateness(lines: DataFrame, *, lateness_s: int = 60,
                                   window_s: int = DEFAULT_WINDOW_S,
                                   slide_s: int = DEFAULT_SLIDE_S, n: int | None = DEFAULT_N,
@@ -144,14 +154,7 @@ def trending_topics_with_lateness(lines: DataFrame, *, lateness_s: int = 60,
     minus ``lateness_s``; a mention counts only in windows ending after it.
     Useful to audit a live run or to replay it after changing the lateness.
     """
-    from trendline.operators.windows import assign_windows, rank_topics
-
-    batches = lines.groupBy(batch_col).agg(F.max("arrival_ts").alias("batch_max"))
-    earlier = Window.orderBy(batch_col).rowsBetween(Window.unboundedPreceding, -1)
-    marks = batches.select(
-        batch_col,
-        (F.floor(F.unix_micros(F.max("batch_max").over(earlier)) / 1000)
-         - F.lit(int(lateness_s) * 1000)).alias("watermark_ms"))
+    marks = lateness_marks(lines, lateness_s=lateness_s, batch_col=batch_col)
     marked = lines.select("line_id", "arrival_ts", "value", batch_col).join(marks, batch_col)
     mentions = topic_mentions(marked, carry=("watermark_ms",))
     windowed = assign_windows(mentions.select("watermark_ms", "topic", "weight", "arrival_ts"),

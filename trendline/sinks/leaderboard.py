@@ -9,10 +9,12 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from trendline.functions.time import utc_day
+from trendline.sources.feed import LINES_SCHEMA
 
 
 def _overwrite_partitions(df: DataFrame, column: str):
@@ -21,6 +23,17 @@ def _overwrite_partitions(df: DataFrame, column: str):
               .partitionBy(column))
 
 
+def _one_line(name: Column) -> Column:
+    """A name without line feeds: they become ``\\n``, and a backslash is doubled."""
+    return F.replace(F.replace(name, F.lit("\\"), F.lit("\\\\")), F.lit("\n"), F.lit("\\n"))
+
+
+def _as_written(line: Column) -> Column:
+    """The name that ``_one_line`` made the line from."""
+    parts = F.transform(F.split(line, r"\\\\"), lambda p: F.replace(p, F.lit("\\n"), F.lit("\n")))
+    return F.array_join(parts, "\\")
+
+
 def write_text_by_window(leaderboard: DataFrame, path: str) -> None:
     """Write topic names as text, one folder ``window_end_ms=<ms>`` per window.
 
@@ -28,7 +41,7 @@ def write_text_by_window(leaderboard: DataFrame, path: str) -> None:
     file whose lines follow the rank order.  Only top-n rows reach this sink,
     so one task per window is bounded by n.
     """
-    ordered = (leaderboard.select("window_end_ms", "rank", F.col("topic").alias("value"))
+    ordered = (leaderboard.select("window_end_ms", "rank", _one_line(F.col("topic")).alias("value"))
                           .repartition("window_end_ms")
                           .sortWithinPartitions("window_end_ms", "rank")
                           .select("window_end_ms", "value"))
@@ -37,11 +50,12 @@ def write_text_by_window(leaderboard: DataFrame, path: str) -> None:
 
 def read_text_by_window(spark: SparkSession, path: str) -> DataFrame:
     """``window_end_ms, line_no, topic``: the text sink's files, line by line."""
-    files = spark.read.text(path, wholetext=True)
+    files = spark.read.text(path, wholetext=True, recursiveFileLookup=True)
+    window = F.regexp_extract(F.col("_metadata.file_path"), r"window_end_ms=(-?\d+)", 1)
     lines = files.select(
-        F.col("window_end_ms").cast("bigint").alias("window_end_ms"),
+        window.cast("bigint").alias("window_end_ms"),
         F.posexplode(F.split(F.regexp_replace("value", "\n\\z", ""), "\n")).alias("pos", "topic"))
-    return lines.select("window_end_ms", (F.col("pos") + 1).cast("bigint").alias("line_no"), "topic")
+    return lines.select("window_end_ms", (F.col("pos") + 1).cast("bigint").alias("line_no"), _as_written(F.col("topic")).alias("topic"))
 
 
 def write_by_window(leaderboard: DataFrame, path: str) -> None:
@@ -58,6 +72,11 @@ def write_lines_by_day(lines: DataFrame, path: str) -> None:
     _overwrite_partitions(lines.withColumn("day", utc_day(F.col("arrival_ts"))), "day").parquet(path)
 
 
+def read_by_day(spark: SparkSession, path: str) -> DataFrame:
+    """The lines under ``path`` with their ``day``; no rows if no day was written."""
+    return spark.read.schema(T.StructType([*LINES_SCHEMA, T.StructField("day", T.DateType())])).parquet(path)
+
+
 def console_lines(rows: list, header: Callable[[int], str] | None = None) -> list[str]:
     """Printable lines for leaderboard rows: a header per window, then its names by rank."""
     header = header or (lambda ms: f"-------- window ending {ms} ms --------")

@@ -29,27 +29,15 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, name))
 
 
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
+def read_lines(spark: SparkSession, path: str, *, partitions: int | None = None) -> DataFrame:
     """The lines table at ``path`` (parquet), read with the fixed lines schema.
 
-    Parsing JSON is the costliest step of every job, so a table that scans as
-    fewer splits than the cluster has cores (one large row group, say) is
-    spread by ``line_id`` first.  Big tables keep their natural splits.
+    Parsing JSON is the costliest step of every job.  A caller whose table scans as
+    fewer splits than the cluster has cores, one large row group say, can ask for
+    ``partitions``, at the cost of a shuffle of the raw lines.
     """
     lines = spark.read.schema(LINES_SCHEMA).parquet(path)
-    return spread(lines, "line_id")
-
-
-def spread(df: DataFrame, key: str) -> DataFrame:
-    """Hash-partition ``df`` on ``key`` when it has fewer partitions than cores."""
-    cores = spark_cores(df.sparkSession)
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores, key)
-    return df
-
-
-def spark_cores(spark: SparkSession) -> int:
-    return max(1, spark.sparkContext.defaultParallelism)
+    return lines.repartition(partitions, "line_id") if partitions else lines
 
 
 def stream_lines(spark: SparkSession, path: str, *,

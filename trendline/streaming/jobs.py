@@ -42,10 +42,19 @@ ALERTS_SCHEMA = "topic string, first_seen timestamp, first_line_id bigint, batch
 SINGLE_WATERMARK = {"spark.sql.streaming.statefulOperator.allowMultiple": "false"}
 
 
-def _prepare(spark: SparkSession) -> None:
-    configure(spark)
-    for key, value in SINGLE_WATERMARK.items():
-        spark.conf.set(key, value)
+def _start_single(spark: SparkSession, writer) -> StreamingQuery:
+    """Start a query with a single stateful operator; the session keeps its own setting."""
+    before = {key: spark.conf.get(key, None) for key in SINGLE_WATERMARK}
+    try:
+        for key, value in SINGLE_WATERMARK.items():
+            spark.conf.set(key, value)
+        return writer.start()  # the query works on a copy of the settings made here
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
 
 
 def _trigger(writer, trigger: str | None):
@@ -56,16 +65,25 @@ def _trigger(writer, trigger: str | None):
 
 def window_sums(lines: DataFrame, *, window_s: int = 30, slide_s: int = 10,
                 lateness_s: int = 0, country: str | None = None, state: str | None = None,
-                city: str | None = None, drop_empty: bool = False) -> DataFrame:
-    """Streaming ``window_end_ms, topic, score`` in append mode (one row per closed window)."""
-    _prepare(lines.sparkSession)
+                city: str | None = None, drop_empty: bool = False, marks: DataFrame | None = None) -> DataFrame:
+    """Streaming ``window_end_ms, topic, score`` in append mode (one row per closed window).
+
+    ``marks`` (``landed_file, watermark_ms``) judges every line by its own file's
+    watermark, so that many files can share a micro-batch.
+    """
+    configure(lines.sparkSession)
     watermarked = lines.withWatermark("arrival_ts", f"{int(lateness_s)} seconds")
-    mentions = filter_geo(topic_mentions(watermarked), country, state, city)
+    carry = ("watermark_ms",) if marks is not None else ()
+    if marks is not None:
+        watermarked = watermarked.join(marks, "landed_file", "left")
+    mentions = filter_geo(topic_mentions(watermarked, carry=carry), country, state, city)
     if drop_empty:
         mentions = mentions.where(F.col("topic") != F.lit(""))
-    sums = mentions.groupBy(
-        F.window("arrival_ts", f"{window_s} seconds", f"{slide_s} seconds").alias("window"),
-        "topic").agg(F.sum("weight").alias("score"))
+    window = F.window("arrival_ts", f"{window_s} seconds", f"{slide_s} seconds")
+    windowed = mentions.select(window.alias("window"), "topic", "weight", *carry)
+    if marks is not None:
+        windowed = windowed.where(F.col("watermark_ms").isNull() | (F.unix_millis("window.end") > F.col("watermark_ms")))
+    sums = windowed.groupBy("window", "topic").agg(F.sum("weight").alias("score"))
     return sums.select(F.unix_millis(F.col("window.end")).alias("window_end_ms"), "topic", "score")
 
 
@@ -73,21 +91,21 @@ def start_trending(lines: DataFrame, sink: Callable[[DataFrame], None], checkpoi
                    n: int = 20, window_s: int = 30, slide_s: int = 10, lateness_s: int = 0,
                    country: str | None = None, state: str | None = None,
                    city: str | None = None, drop_empty: bool = False,
-                   trigger: str | None = None) -> StreamingQuery:
+                   marks: DataFrame | None = None, trigger: str | None = None) -> StreamingQuery:
     """Start the streaming leaderboard; ``sink`` receives each batch's closed top-n rows.
 
     ``trigger`` is a processing-time interval such as ``"10 seconds"``, or
     None / ``"availableNow"`` to process what has landed and stop.
     """
     sums = window_sums(lines, window_s=window_s, slide_s=slide_s, lateness_s=lateness_s,
-                       country=country, state=state, city=city, drop_empty=drop_empty)
+                       country=country, state=state, city=city, drop_empty=drop_empty, marks=marks)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         sink(rank_topics(batch, n=n))
 
     writer = (sums.writeStream.outputMode("append").foreachBatch(publish)
                   .option("checkpointLocation", checkpoint))
-    return _trigger(writer, trigger).start()
+    return _start_single(lines.sparkSession, _trigger(writer, trigger))
 
 
 def window_folder_sink(path: str) -> Callable[[DataFrame], None]:
@@ -128,7 +146,7 @@ def start_new_topic_alerts(lines: DataFrame, alerts: str, checkpoint: str, *,
     ``batch_id=<id>``; a replayed batch rewrites the same partition.
     """
     spark = lines.sparkSession
-    _prepare(spark)
+    configure(spark)
     watermarked = lines.withWatermark("arrival_ts", f"{int(lateness_s)} seconds")
     docs = with_document(watermarked, "line_id", "arrival_ts")
     rows = docs.select("line_id", "arrival_ts",
@@ -150,7 +168,7 @@ def start_new_topic_alerts(lines: DataFrame, alerts: str, checkpoint: str, *,
         "batch_id").parquet(alerts)
     writer = (panes.writeStream.outputMode("append").foreachBatch(publish)
                    .option("checkpointLocation", checkpoint))
-    return _trigger(writer, trigger).start()
+    return _start_single(spark, _trigger(writer, trigger))
 
 
 def read_alerts(spark: SparkSession, alerts: str, *, with_batch: bool = False) -> DataFrame:
