@@ -102,6 +102,26 @@ def _groups(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
         yield pa.Table.from_batches(waiting)
 
 
+def _stars(keys: list, links: list[tuple[int, int]]) -> Iterator[tuple]:
+    """Each linked key with the smallest it hangs together with.
+
+    Groups that overlap then give many equal links, which count once later on.
+    """
+    up: dict = {}
+
+    def root(x):
+        while x in up:
+            x = up[x]
+        return x
+
+    for i, j in links:
+        low, high = sorted((root(keys[i]), root(keys[j])))
+        if low != high:
+            up[high] = low
+    for x in up:
+        yield root(x), x
+
+
 def _links(batches: Iterable[pa.RecordBatch], percent: int, exact: bool) -> Iterator[pa.RecordBatch]:
     src, dst = [], []
     for group in _groups(batches):
@@ -113,9 +133,9 @@ def _links(batches: Iterable[pa.RecordBatch], percent: int, exact: bool) -> Iter
         else:
             bits = np.frombuffer(b"".join(group["bits"].to_pylist()), np.uint64).reshape(-1, BITMAP_WORDS)
             links = spanning_links(np.asarray(group["n"]), bits, percent)
-        keys = group["key"]
-        src += [keys[i].as_py() for i, _ in links]
-        dst += [keys[j].as_py() for _, j in links]
+        for low, high in _stars(group["key"].to_pylist(), links):
+            src.append(low)
+            dst.append(high)
         if len(src) > 10_000:
             yield pa.RecordBatch.from_arrays([pa.array(src), pa.array(dst)], ["src", "dst"])
             src, dst = [], []
