@@ -1,13 +1,15 @@
 """Report jobs against plain-Python statements of their rules, on the small odd tables."""
 
 import datetime as dt
+import json
 import os
 from collections import defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests import brute
-from tests.helpers import bag, epoch_ms
+from tests.helpers import bag, epoch_ms, lines_frame
 from trendline.operators import archive as AR
 from trendline.operators import feed_quality as FQ
 from trendline.operators import graph as GRAPH
@@ -307,3 +309,61 @@ def test_archive_reports(spark, odd_tables):
     assert bag(AR.archive_trending_topics(archive).collect()) == bag(brute.rank_rows(scores, 20))
     got = {r.event_id: [r.yes_rsvps, r.people] for r in AR.attendance_by_event(archive).collect()}
     assert got == dict(events)
+
+
+def test_attendance_timeline(spark, odd_tables):
+    archive = spark.read.parquet(os.path.join(odd_tables, "rsvp_archive.parquet"))
+    rows = sorted(archive.select("rsvp_id", "mtime", "response", "guests", "event.event_id").distinct().collect(),
+                  key=lambda r: r.mtime)
+    latest, counts, want = {}, {}, []
+    by_hour = defaultdict(list)
+    for r in rows:
+        by_hour[r.mtime // 3_600_000].append(r)
+    for hour in sorted(by_hour):
+        for r in by_hour[hour]:
+            latest[r.rsvp_id] = r
+        now = defaultdict(lambda: [0, 0])
+        for r in latest.values():
+            if r.response == "yes" and r.event_id is not None:
+                now[r.event_id][0] += 1
+                now[r.event_id][1] += (r.guests or 0) + 1
+        want += [(e, hour * 3_600_000, *now[e]) for e in {*now, *counts} if now[e] != counts.get(e, [0, 0])]
+        counts = dict(now)
+    assert bag(AR.attendance_timeline(archive).collect()) == bag(want)
+
+
+def test_group_topic_drift(spark, feed, odd_tables):
+    lines, parsed = feed
+    directory = spark.read.parquet(os.path.join(odd_tables, "directory_topics.parquet"))
+    listed = defaultdict(set)
+    for r in directory.collect():
+        listed[r.group_id] |= {(t.topic_name or "").lower().strip(" ") for t in r.topics or [] if t} - {""}
+    counts, totals = defaultdict(lambda: defaultdict(int)), defaultdict(int)
+    for i, f, t, v, d in parsed:
+        gid = brute.integer(d, "group", "group_id") if isinstance(d, dict) else None
+        topics = {t.strip(" ") for t in distinct_topics(d)} - {""}
+        if gid is not None and topics:
+            totals[gid] += 1
+            for topic in topics:
+                counts[gid][topic] += 1
+    want = []
+    for g in set(listed) & set(totals) - {None}:
+        want += [(g, t, "feed_only", counts[g][t], totals[g]) for t in set(counts[g]) - listed[g]]
+        want += [(g, t, "directory_only", 0, totals[g]) for t in listed[g] - set(counts[g])]
+    assert want
+    assert bag(GR.group_topic_drift(lines, directory).collect()) == bag(want)
+
+
+def test_trending_episodes(spark):
+    board = spark.createDataFrame(
+        [(10_000, 1, "a", 5), (20_000, 2, "a", 9), (40_000, 1, "a", 3), (20_000, 1, "", 0)],
+        "window_end_ms bigint, rank bigint, topic string, score bigint")
+    assert bag(T.trending_episodes(board).collect()) == bag([
+        ("a", 10_000, 20_000, 2, 1, 9), ("a", 40_000, 40_000, 1, 1, 3), ("", 20_000, 20_000, 1, 1, 0)])
+
+
+def test_pairs_of_a_document_with_thousands_of_topics(spark):
+    names = [f"t{i:04d}" for i in range(3000)]
+    value = json.dumps({"group": {"group_topics": [{"topic_name": n} for n in names]}})
+    pairs = TP.pair_documents(lines_frame(spark, [value, value]), by_day=False)
+    assert pairs.agg(F.count("*"), F.min("documents"), F.max("documents")).first()[:] == (3000 * 2999 // 2, 2, 2)

@@ -107,6 +107,11 @@ def trending_topics(spark: SparkSession, tables_dir: str) -> DataFrame:
     return T.trending_topics(lines_of(spark, tables_dir))
 
 
+def trending_episodes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How long each topic stayed among the top 20, and how high it rose."""
+    return T.trending_episodes(trending_topics(spark, tables_dir))
+
+
 def topic_names(spark: SparkSession, tables_dir: str) -> DataFrame:
     return W.topic_names(trending_topics(spark, tables_dir))
 
@@ -210,6 +215,16 @@ def attendance_by_event(spark: SparkSession, tables_dir: str) -> DataFrame:
     return AR.attendance_by_event(archive_of(spark, tables_dir))
 
 
+def attendance_timeline(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every event's head count after each hour in which members changed it."""
+    return AR.attendance_timeline(archive_of(spark, tables_dir))
+
+
+def group_topic_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Topics on which a group's RSVPs and the directory's current list differ."""
+    return GR.group_topic_drift(lines_of(spark, tables_dir), read_table(spark, tables_dir, "directory_topics"))
+
+
 def top_groups_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
     directory = read_table(spark, tables_dir, "group_directory")
     return GR.top_groups_daily(lines_of(spark, tables_dir), directory)

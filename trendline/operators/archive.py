@@ -9,7 +9,7 @@ partially per task before the shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from trendline.functions.time import bucket_end_ms
@@ -87,3 +87,28 @@ def attendance_by_event(archive: DataFrame) -> DataFrame:
     return latest.groupBy(F.col("event.event_id").alias("event_id")).agg(
         F.count(F.lit(1)).cast("bigint").alias("yes_rsvps"),
         F.sum(people).cast("bigint").alias("people"))
+
+
+def attendance_timeline(archive: DataFrame, *, step_s: int = 3600) -> DataFrame:
+    """``event_id, hour_start_ms, yes_rsvps, people``: each event's head count after every
+    hour that changed it.
+
+    A version of an RSVP takes its people out of the event of the version before and puts
+    them into its own.  Copies of a version take out what they put in, so they need no
+    merging.  The running sum sees one row per event and hour.
+    """
+    step_ms = step_s * 1000
+    event = F.when(F.col("response") == F.lit("yes"), F.col("event.event_id"))
+    people = F.coalesce(F.col("guests"), F.lit(0)).cast("bigint") + F.lit(1)
+    history = Window.partitionBy("rsvp_id").orderBy("mtime")
+    versions = archive.select("rsvp_id", "mtime", event.alias("event_id"), people.alias("people")).select(
+        (F.col("mtime") - F.pmod("mtime", F.lit(step_ms))).alias("hour_start_ms"), "event_id", "people",
+        F.lag("event_id").over(history).alias("old_event"), F.lag("people").over(history).alias("old_people"))
+    changes = versions.select("hour_start_ms", F.inline(F.array(
+        F.struct("event_id", F.lit(1).alias("rsvps"), "people"),
+        F.struct(F.col("old_event").alias("event_id"), F.lit(-1).alias("rsvps"), (-F.col("old_people")).alias("people")))))
+    hourly = changes.where(F.col("event_id").isNotNull()).groupBy("event_id", "hour_start_ms").agg(
+        F.sum("rsvps").alias("rsvps"), F.sum("people").alias("people")).where("rsvps != 0 OR people != 0")
+    so_far = Window.partitionBy("event_id").orderBy("hour_start_ms").rowsBetween(Window.unboundedPreceding, 0)
+    return hourly.select("event_id", "hour_start_ms", F.sum("rsvps").over(so_far).alias("yes_rsvps"),
+                         F.sum("people").over(so_far).alias("people"))

@@ -12,10 +12,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+WHITE_SPACE = " \t\n\r\f\v"  # trimmed from both ends of an argument
+
 
 def normalize_argument(value: str | None) -> str:
     """Trim and lower-case a filter argument; None becomes ""."""
-    return (value or "").strip().lower()
+    return (value or "").strip(WHITE_SPACE).lower()
 
 
 def geo_condition(country: str | None = None, state: str | None = None,

@@ -88,15 +88,6 @@ def topic_score_change(lines: DataFrame, *, window_s: int = 3600, n: int = 20) -
         F.col("change").cast("bigint").alias("change"))
 
 
-def _pairs(topics: Column) -> Column:
-    """Every unordered pair ``(a, b)``, ``a < b``, of a sorted distinct array."""
-    size = F.size(topics)
-    return F.flatten(F.transform(
-        topics,
-        lambda a, i: F.transform(F.slice(topics, i + 2, size),
-                                 lambda b: F.struct(a.alias("topic_a"), b.alias("topic_b")))))
-
-
 def topic_set_counts(lines: DataFrame, *, by_day: bool) -> DataFrame:
     """Documents per distinct topic set (and UTC day): the input of pair counting.
 
@@ -112,10 +103,16 @@ def topic_set_counts(lines: DataFrame, *, by_day: bool) -> DataFrame:
 
 
 def pair_documents(lines: DataFrame, *, by_day: bool) -> DataFrame:
-    """``[day,] topic_a, topic_b, documents``: documents sharing each topic pair."""
+    """``[day,] topic_a, topic_b, documents``: documents sharing each topic pair.
+
+    One generator gives the first topic of a pair and another the topics behind it, so
+    the pairs of a document with many topics stream by and never form one array.
+    """
     day = ["day"] if by_day else []
     sets = topic_set_counts(lines, by_day=by_day)
-    pairs = sets.select(*day, "documents", F.inline(_pairs(F.col("topics"))))
+    firsts = sets.select(*day, "documents", "topics", F.posexplode("topics").alias("i", "topic_a"))
+    pairs = firsts.select(*day, "documents", "topic_a", F.explode(
+        F.slice("topics", F.col("i") + 2, F.size("topics"))).alias("topic_b"))
     return pairs.groupBy(*day, "topic_a", "topic_b").agg(
         F.sum("documents").cast("bigint").alias("documents"))
 

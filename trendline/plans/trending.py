@@ -15,7 +15,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from trendline.operators.filters import filter_geo, normalize_argument
+from trendline.operators.filters import WHITE_SPACE, filter_geo, normalize_argument
 from trendline.operators.mentions import topic_mentions
 from trendline.operators.windows import assign_windows, assign_windows_ms, leaderboard, rank_topics, topic_scores
 
@@ -61,6 +61,20 @@ def trending_topics_replay_day(lines: DataFrame, day: str, **kwargs) -> DataFram
     return trending_topics(arrival_day(lines, day), **kwargs)
 
 
+def trending_episodes(board: DataFrame, *, slide_s: int = DEFAULT_SLIDE_S) -> DataFrame:
+    """From when to when each topic stood on the leaderboard ``board`` without a break.
+
+    ``topic, first_window_end_ms, last_window_end_ms, windows, best_rank, peak_score``.
+    Windows that follow one another lie equally far from their number in the topic's
+    order.  A topic has at most one row per window, so its order grows with time only.
+    """
+    number = F.row_number().over(Window.partitionBy("topic").orderBy("window_end_ms"))
+    runs = board.withColumn("run", F.col("window_end_ms") - number * F.lit(slide_s * 1000))
+    return runs.groupBy("topic", "run").agg(
+        F.min("window_end_ms").alias("first_window_end_ms"), F.max("window_end_ms").alias("last_window_end_ms"),
+        F.count(F.lit(1)).alias("windows"), F.min("rank").alias("best_rank"), F.max("score").alias("peak_score")).drop("run")
+
+
 def trending_topics_by_country(lines: DataFrame, *, window_s: int = 3600,
                                n: int = 10) -> DataFrame:
     """Top ``n`` topics per country in every tumbling window, all countries at once."""
@@ -70,7 +84,7 @@ def trending_topics_by_country(lines: DataFrame, *, window_s: int = 3600,
 
 def _watch_args(watchlist: DataFrame, default_n: int) -> DataFrame:
     def arg(name: str):
-        cleaned = F.lower(F.trim(F.col(name)))
+        cleaned = F.lower(F.btrim(F.col(name), F.lit(WHITE_SPACE)))
         return F.when(cleaned != "", cleaned)
 
     watches = watchlist.select(
@@ -94,9 +108,9 @@ def trending_topics_per_watch(lines: DataFrame, watchlist: DataFrame, *,
 
     Mentions are first summed per window, place and topic (hot places and
     topics collapse map-side).  Each place row is then offered under the
-    eight ways of skipping country, state and city, and meets the watches
-    with the same skipped arguments through an equi-join, so the plan grows
-    with places x watches matched, never with mentions x watches.
+    eight ways of skipping country, state and city, and meets the filters
+    with the same skipped arguments through an equi-join.  Watches with the same
+    filter share one ranking; only ranked rows are then copied to each watch.
     """
     places = ["country", "state", "city"]
     scores = topic_scores(topic_mentions(lines), window_s, slide_s, keys=places)
@@ -110,20 +124,16 @@ def trending_topics_per_watch(lines: DataFrame, watchlist: DataFrame, *,
                 (F.col("city") if mask & 4 else F.lit("")).alias("k_city"))
             for mask in range(8)])))
     watches = _watch_args(watchlist, default_n)
-    size = watches.count()
+    size, most = watches.agg(F.count(F.lit(1)), F.max("n")).first()
+    place_filter = ["mask", "k_country", "k_state", "k_city"]
+    filters = watches.select(*place_filter).distinct()
     if size <= WATCHLIST_BROADCAST_ROWS:
-        watches = F.broadcast(watches)
-    joined = offered.join(watches, ["mask", "k_country", "k_state", "k_city"])
-    summed = joined.groupBy("watch_id", "n", "window_end_ms", "topic").agg(
+        watches, filters = F.broadcast(watches), F.broadcast(filters)
+    summed = offered.join(filters, place_filter).groupBy(*place_filter, "window_end_ms", "topic").agg(
         F.sum("score").alias("score"))
-    order = Window.partitionBy("watch_id", "window_end_ms").orderBy(F.desc("score"), F.asc("topic"))
-    max_n = watches.agg(F.max("n")).first()[0] or 0
-    ranked = summed.withColumn("_rank", F.row_number().over(order)).where(
-        F.col("_rank") <= F.lit(int(max_n)))
-    return ranked.where(F.col("_rank") <= F.col("n")).select(
-        "watch_id", F.col("window_end_ms").cast("bigint").alias("window_end_ms"),
-        F.col("_rank").cast("bigint").alias("rank"), "topic",
-        F.col("score").cast("bigint").alias("score"))
+    ranked = rank_topics(summed, keys=place_filter, n=most or 0)
+    return ranked.join(watches, place_filter).where(F.col("rank") <= F.col("n")).select(
+        "watch_id", "window_end_ms", "rank", "topic", "score")
 
 
 __all__ = [
