@@ -5,11 +5,14 @@ import os
 
 from pyspark.sql import functions as F
 
+from tests import brute
 from tests.helpers import bag, lines_frame
 from trendline.operators.topics import first_sightings
+from trendline.plans import rising as R
 from trendline.plans import trending as T
 from trendline.sinks import leaderboard as L
-from trendline.sources.feed import stream_lines
+from trendline.sources.feed import stream_landed_text, stream_lines
+from trendline.streaming import archive as A
 from trendline.streaming import jobs as S
 
 
@@ -88,7 +91,7 @@ def test_console_prints_a_header_then_names(spark, tmp_path):
     headers = [p for p in printed if p.startswith("--")]
     assert len(headers) == 6
     assert printed[:3] == [headers[0], "hiking", "food"]
-    assert all(rank <= 2 for _, rank, _ in sink.printed)
+    assert len(printed) <= 3 * len(headers)
 
 
 def test_new_topics_are_alerted_once_across_restarts(spark, tmp_path):
@@ -152,3 +155,55 @@ def test_batch_replay_of_late_data_matches_the_stream_rule(spark):
     got = T.trending_topics_with_lateness(lines, lateness_s=0).collect()
     windows = {t: sorted(r.window_end_ms for r in got if r.topic == t) for t in ("a", "late")}
     assert windows == {"a": [10_000, 20_000, 30_000], "late": [30_000]}
+
+
+def test_rising_topics_across_a_restart(spark, tmp_path):
+    feed, out, ck = str(tmp_path / "feed"), str(tmp_path / "out"), str(tmp_path / "ck")
+    land(spark, feed, FEED[:2])
+    run_to_end(S.start_rising(stream_lines(spark, feed, max_files_per_trigger=1), S.window_folder_sink(out), ck))
+    land(spark, feed, FEED[2:], start=2)
+    run_to_end(S.start_rising(stream_lines(spark, feed, max_files_per_trigger=1), S.window_folder_sink(out), ck))
+    got = spark.read.parquet(out).select("window_end_ms", "rank", "topic", "share_ppm", "prev_share_ppm", "growth_ppm")
+    rows = [row for batch in FEED for row in batch]
+    assert bag(got.collect()) == bag(R.rank_rising(R.share_sums(lines_frame(spark, rows))).collect())
+
+
+def test_rising_topics_match_their_rule(spark):
+    rows = [row for batch in FEED for row in batch] + [(31, topic_line("Art", "art", "", guests=-3))]
+    scores, people = {}, {}
+    for t, value in rows:
+        found = brute.mentions(value)
+        for end in brute.window_ends(t * 1000, 30, 10):
+            if found:
+                people[end] = people.get(end, 0) + found[0][1]
+            for topic, weight, *_ in found:
+                scores[end, topic] = scores.get((end, topic), 0) + weight
+
+    def share(end, topic):
+        return scores.get((end, topic), 0) * 1_000_000 // people[end] if people.get(end, 0) > 0 else 0
+
+    grown = {(end, topic): share(end, topic) - share(end - 10_000, topic) for end, topic in scores}
+    ranked = brute.rank_rows({k: v for k, v in grown.items() if v > 0}, 20)
+    want = [(end, rank, topic, share(end, topic), share(end - 10_000, topic), growth) for end, rank, topic, growth in ranked]
+    assert bag(R.rank_rising(R.share_sums(lines_frame(spark, rows))).collect()) == bag(want)
+
+
+def test_text_lines_end_up_in_the_archive_or_the_rejects_once(spark, tmp_path):
+    feed, archive, rejects, ck = (str(tmp_path / name) for name in ("feed", "archive", "rejects", "ck"))
+    os.makedirs(feed)
+
+    def add(name, text):
+        with open(os.path.join(feed, name), "w", newline="") as file:
+            file.write(text)
+
+    good = '{"rsvp_id": 1, "mtime": 5, "response": "yes", "guests": 2, "event": {"event_id": "e"}, "group": {"group_city": "X"}}'
+    add("a.txt", f'{good}\n\n{good}\r\n{{"rsvp_id": 1.0, "mtime": 5}}\n')
+    for text in (None, '{"rsvp_id": 2, "mtime": 6}\r \n[]'):  # the second run takes up where the first ended
+        if text:
+            add("b.txt", text)
+        run_to_end(A.start_archive(stream_landed_text(spark, feed), archive, rejects, ck))
+    first = (1, 5, "yes", 2, None, "e", None, None, None, "X", None)
+    got = A.read_archive(spark, archive).collect()
+    assert bag(got) == bag([first, first, (2, 6, *[None] * 9)])
+    assert sorted(r.value for r in A.read_rejects(spark, rejects).collect()) == sorted(
+        ["", '{"rsvp_id": 1.0, "mtime": 5}', " ", "[]"])

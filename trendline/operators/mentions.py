@@ -107,12 +107,12 @@ def explode_topics(lines: DataFrame) -> DataFrame:
     return docs.select("line_id", F.posexplode(names).alias("position", "topic"))
 
 
-def sentinel_row() -> Column:
+def sentinel_row(*more: Column) -> Column:
     """The mention an unparseable line stands for: empty topic and place, weight 0."""
     empty = F.lit("")
     return F.struct(
         empty.alias("topic"), F.lit(0).cast("bigint").alias("weight"),
-        empty.alias("country"), empty.alias("state"), empty.alias("city"))
+        empty.alias("country"), empty.alias("state"), empty.alias("city"), *more)
 
 
 def malformed_sentinel(lines: DataFrame) -> DataFrame:
@@ -123,7 +123,7 @@ def malformed_sentinel(lines: DataFrame) -> DataFrame:
 
 
 def topic_mentions(lines: DataFrame, *, event_time: bool = False,
-                   carry: tuple[str, ...] = ()) -> DataFrame:
+                   carry: tuple[str, ...] = (), numbered: bool = False) -> DataFrame:
     """Feed lines to mentions (the core of every leaderboard).
 
     * malformed line -> one sentinel mention (topic "", weight 0, place "")
@@ -132,7 +132,8 @@ def topic_mentions(lines: DataFrame, *, event_time: bool = False,
 
     With ``event_time=True`` a column ``mtime`` (BIGINT epoch ms, the
     document's own modification time when it is a JSON integer) is added.
-    Columns named in ``carry`` are passed through from the line.
+    Columns named in ``carry`` are passed through from the line.  ``numbered`` adds
+    ``position``, which is 0 for exactly one mention of every line that has any.
 
     Per-line fields are computed once, beside the list of topic names; the
     generator then pairs each name with them.  Because every mention column
@@ -152,11 +153,12 @@ def topic_mentions(lines: DataFrame, *, event_time: bool = False,
     )
     pair = F.transform(
         "names",
-        lambda name: F.struct(
+        lambda name, i: F.struct(
             name.alias("topic"), F.col("weight").alias("weight"),
             F.col("country").alias("country"), F.col("state").alias("state"),
-            F.col("city").alias("city")),
+            F.col("city").alias("city"), *([i.alias("position")] if numbered else [])),
     )
-    rows = F.when(F.col("malformed"), F.array(sentinel_row())).otherwise(pair)
+    sentinel = sentinel_row(*([F.lit(0).alias("position")] if numbered else []))
+    rows = F.when(F.col("malformed"), F.array(sentinel)).otherwise(pair)
     cols = keep + (["mtime"] if event_time else [])
     return per_line.select(*cols, F.inline(rows))

@@ -77,34 +77,26 @@ def read_by_day(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(T.StructType([*LINES_SCHEMA, T.StructField("day", T.DateType())])).parquet(path)
 
 
-def console_lines(rows: list, header: Callable[[int], str] | None = None) -> list[str]:
-    """Printable lines for leaderboard rows: a header per window, then its names by rank."""
-    header = header or (lambda ms: f"-------- window ending {ms} ms --------")
-    out: list[str] = []
-    current = None
-    for row in sorted(rows, key=lambda r: (r["window_end_ms"], r["rank"])):
-        if row["window_end_ms"] != current:
-            current = row["window_end_ms"]
-            out.append(header(current))
-        out.append(row["topic"])
-    return out
+def window_header(window_end_ms: int) -> str:
+    return f"-------- window ending {window_end_ms} ms --------"
 
 
 class ConsoleSink:
-    """Prints each window's top names; keeps what it printed for inspection.
+    """Prints a header per window, then its top names by rank.
 
-    Only the top ``n`` rows of each window are collected to the driver.
+    The driver sees the top ``n`` rows of the windows that closed in one micro-batch
+    and keeps none of them.
     """
 
-    def __init__(self, n: int = 20, printer: Callable[[str], None] = print):
-        self.n = n
-        self.printer = printer
-        self.printed: list[tuple[int, int, str]] = []
+    def __init__(self, n: int = 20, printer: Callable = print, header: Callable[[int], object] = window_header):
+        self.n, self.printer, self.header = n, printer, header
 
     def __call__(self, leaderboard: DataFrame) -> None:
         rows = leaderboard.where(F.col("rank") <= F.lit(self.n)).select(
             "window_end_ms", "rank", "topic").collect()
-        for line in console_lines(rows):
-            self.printer(line)
-        self.printed.extend((r["window_end_ms"], r["rank"], r["topic"]) for r in
-                            sorted(rows, key=lambda r: (r["window_end_ms"], r["rank"])))
+        window = None
+        for row in sorted(rows):
+            if row["window_end_ms"] != window:
+                window = row["window_end_ms"]
+                self.printer(self.header(window))
+            self.printer(row["topic"])

@@ -35,6 +35,7 @@ from trendline.operators.filters import filter_geo
 from trendline.operators.mentions import topic_mentions, with_document
 from trendline.operators.topics import distinct_topics, first_sightings_of
 from trendline.operators.windows import rank_topics
+from trendline.plans.rising import rank_rising, share_sums
 from trendline.session import configure
 
 ALERTS_SCHEMA = "topic string, first_seen timestamp, first_line_id bigint, batch_id bigint"
@@ -57,7 +58,7 @@ def _start_single(spark: SparkSession, writer) -> StreamingQuery:
                 spark.conf.set(key, value)
 
 
-def _trigger(writer, trigger: str | None):
+def set_trigger(writer, trigger: str | None):
     if trigger is None or trigger == "availableNow":
         return writer.trigger(availableNow=True)
     return writer.trigger(processingTime=trigger)
@@ -105,7 +106,22 @@ def start_trending(lines: DataFrame, sink: Callable[[DataFrame], None], checkpoi
 
     writer = (sums.writeStream.outputMode("append").foreachBatch(publish)
                   .option("checkpointLocation", checkpoint))
-    return _start_single(lines.sparkSession, _trigger(writer, trigger))
+    return _start_single(lines.sparkSession, set_trigger(writer, trigger))
+
+
+def start_rising(lines: DataFrame, sink: Callable[[DataFrame], None], checkpoint: str, *, n: int = 20,
+                 window_s: int = 30, slide_s: int = 10, lateness_s: int = 0, trigger: str | None = None) -> StreamingQuery:
+    """Start the alerts on sudden interest; ``sink`` receives the top ``n`` of each closed window."""
+    configure(lines.sparkSession)
+    sums = share_sums(lines.withWatermark("arrival_ts", f"{int(lateness_s)} seconds"), window_s=window_s, slide_s=slide_s)
+
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()  # read for the totals and for the topics
+        sink(rank_rising(batch, n=n))
+        batch.unpersist()
+
+    writer = sums.writeStream.outputMode("append").foreachBatch(publish).option("checkpointLocation", checkpoint)
+    return _start_single(lines.sparkSession, set_trigger(writer, trigger))
 
 
 def window_folder_sink(path: str) -> Callable[[DataFrame], None]:
@@ -129,7 +145,7 @@ def ingest_lines(landed: DataFrame, table: str, checkpoint: str, *,
     writer = (landed.select("line_id", "landed_file", "arrival_ts", "value")
                     .writeStream.format("parquet").outputMode("append")
                     .option("checkpointLocation", checkpoint))
-    return _trigger(writer, trigger).start(table)
+    return set_trigger(writer, trigger).start(table)
 
 
 def start_new_topic_alerts(lines: DataFrame, alerts: str, checkpoint: str, *,
@@ -168,7 +184,7 @@ def start_new_topic_alerts(lines: DataFrame, alerts: str, checkpoint: str, *,
         "batch_id").parquet(alerts)
     writer = (panes.writeStream.outputMode("append").foreachBatch(publish)
                    .option("checkpointLocation", checkpoint))
-    return _start_single(spark, _trigger(writer, trigger))
+    return _start_single(spark, set_trigger(writer, trigger))
 
 
 def read_alerts(spark: SparkSession, alerts: str, *, with_batch: bool = False) -> DataFrame:
