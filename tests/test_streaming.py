@@ -3,6 +3,7 @@
 import json
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests import brute
@@ -94,16 +95,17 @@ def test_console_prints_a_header_then_names(spark, tmp_path):
     assert len(printed) <= 3 * len(headers)
 
 
-def test_new_topics_are_alerted_once_across_restarts(spark, tmp_path):
+@pytest.mark.parametrize("snapshot_every", [1, 2, 32])
+def test_new_topics_are_alerted_once_across_restarts(spark, tmp_path, snapshot_every):
     feed, alerts, ck = str(tmp_path / "feed"), str(tmp_path / "alerts"), str(tmp_path / "ck")
     batches = [[(1, topic_line("A", "b"))], [(70, topic_line("b", "C")), (65, topic_line("d"))],
                [(130, topic_line("a", "e"))], [(400, "{}")]]
     land(spark, feed, batches[:2])
     run_to_end(S.start_new_topic_alerts(stream_lines(spark, feed, max_files_per_trigger=1), alerts, ck,
-                                        lateness_s=10))
+                                        lateness_s=10, snapshot_every=snapshot_every))
     land(spark, feed, batches[2:], start=2)
     run_to_end(S.start_new_topic_alerts(stream_lines(spark, feed, max_files_per_trigger=1), alerts, ck,
-                                        lateness_s=10))
+                                        lateness_s=10, snapshot_every=snapshot_every))
     got = S.read_alerts(spark, alerts).collect()
     want = first_sightings(spark.read.parquet(feed)).collect()
     assert [r.topic for r in got].count("a") == 1

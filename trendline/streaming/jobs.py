@@ -149,7 +149,7 @@ def ingest_lines(landed: DataFrame, table: str, checkpoint: str, *,
 
 
 def start_new_topic_alerts(lines: DataFrame, alerts: str, checkpoint: str, *,
-                           lateness_s: int = 0, pane_s: int = 60,
+                           lateness_s: int = 0, pane_s: int = 60, snapshot_every: int = 32,
                            trigger: str | None = None) -> StreamingQuery:
     """Emit each topic once, the first time it is seen, into the table at ``alerts``.
 
@@ -160,6 +160,11 @@ def start_new_topic_alerts(lines: DataFrame, alerts: str, checkpoint: str, *,
     first sighting handed over for a topic is its first in the feed.  Each
     micro-batch keeps topics not yet alerted and writes them to partition
     ``batch_id=<id>``; a replayed batch rewrites the same partition.
+
+    Every ``snapshot_every`` micro-batches the topics alerted so far are also written as
+    one snapshot, so a micro-batch reads that and the few partitions since.  Two
+    snapshots take turns: one is read while the other is replaced.  A checkpoint must keep
+    the ``snapshot_every`` it was begun with.
     """
     spark = lines.sparkSession
     configure(spark)
@@ -170,14 +175,26 @@ def start_new_topic_alerts(lines: DataFrame, alerts: str, checkpoint: str, *,
     panes = rows.groupBy(F.window("arrival_ts", f"{pane_s} seconds"), "topic").agg(
         F.min(F.struct("arrival_ts", "line_id")).alias("f"))
 
+    def snapshot(batch_id: int) -> str:
+        return f"{alerts.rstrip('/')}/_seen/{batch_id // snapshot_every % 2}"
+
+    def alerted(after: int, until: int) -> DataFrame:
+        return read_alerts(spark, alerts, with_batch=True).where(
+            (F.col("batch_id") > F.lit(after)) & (F.col("batch_id") <= F.lit(until))).select("topic")
+
+    def seen_before(batch_id: int) -> DataFrame:
+        last = (batch_id - 1) // snapshot_every * snapshot_every
+        recent = alerted(last, batch_id - 1)
+        return recent if last < 0 else recent.union(spark.read.schema("topic string").parquet(snapshot(last)))
+
     def publish(batch: DataFrame, batch_id: int) -> None:
         found = first_sightings_of(batch.select(
             "topic", F.col("f.arrival_ts").alias("arrival_ts"), F.col("f.line_id").alias("line_id")))
-        earlier = (read_alerts(spark, alerts, with_batch=True)
-                   .where(F.col("batch_id") < F.lit(batch_id)).select("topic"))
-        fresh = found.join(earlier, "topic", "left_anti")
+        fresh = found.join(seen_before(batch_id), "topic", "left_anti")
         (fresh.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
               .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(alerts))
+        if batch_id % snapshot_every == 0:
+            seen_before(batch_id).union(alerted(batch_id - 1, batch_id)).write.mode("overwrite").parquet(snapshot(batch_id))
 
     # An empty append creates the table, so the first batch can read it.
     spark.createDataFrame([], ALERTS_SCHEMA).write.mode("append").partitionBy(
