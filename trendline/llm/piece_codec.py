@@ -117,9 +117,19 @@ def _encode(batches: Iterable[pa.RecordBatch], path: str, dropout: float, seed:
         yield pa.RecordBatch.from_arrays([chunk.rows.column("key"), lists], ["key", "pieces"])
 
 
+def _slices(batch: pa.RecordBatch, limit: int = 200_000) -> Iterator[pa.RecordBatch]:
+    """Cut a batch into runs of rows with about ``limit`` pieces; a longer text is a run of its own."""
+    ends = np.cumsum(np.asarray(batch.column("pieces").value_lengths().fill_null(0)), dtype=np.int64)
+    row, before = 0, 0
+    while row < batch.num_rows:
+        end = max(row + 1, int(np.searchsorted(ends, before + limit, "right")))
+        yield batch.slice(row, end - row)
+        row, before = end, int(ends[end - 1])
+
+
 def _decode(batches: Iterable[pa.RecordBatch], path: str) -> Iterator[pa.RecordBatch]:
     model = load_model(path)
-    for batch in batches:
+    for batch in (part for whole in batches for part in _slices(whole)):
         lists = batch.column("pieces")
         pieces = np.asarray(lists.flatten())
         counts = np.asarray(lists.value_lengths().fill_null(0))
