@@ -100,6 +100,23 @@ def test_fingerprints_of_edited_documents(odd_docs):
     assert got[1].fingerprint == got[2].fingerprint and got[1].near_next == 1
 
 
+def test_fingerprints_of_frequent_and_rare_texts_survive_edits(spark):
+    """Made-up words: one text in a third of the rows, a large group of near copies, and texts with words of their own."""
+    def words(name, n=200):
+        return [f"{name}{i}" for i in range(n)]
+
+    rows = [(i, " ".join(f"w{i * j * 7919 % 2003}" for j in range(1, 201))) for i in range(1, 200)]
+    rows += [(i, " ".join(words("copied"))) for i in range(200, 320)]
+    rows += [(i, " ".join(words("near")[:i % 190] + [f"edit{i}"] + words("near")[i % 190 + 1:])) for i in range(320, 380)]
+    rows += [(i * 10 + 1000, " ".join(words(f"rare{i}x"))) for i in range(20)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = {r.doc_id: r for r in fingerprints.compare_with_edits(docs).collect()}
+    assert len(got) == len(rows)
+    assert [k for k, r in got.items() if r.near_edited == 0] == []
+    assert len({got[i].fingerprint for i in range(200, 320)}) == 1
+    assert got[1000].near_next == 0
+
+
 def test_empty_tables(odd_docs):
     none = odd_docs.limit(0)
     for job in (exact_dedup.group_copies, exact_dedup.drop_copies, ngram_join.similar_groups, ngram_join.drop_similar,
