@@ -1,6 +1,6 @@
 """Licence scans: recognise licence notices by their sentences.
 
-A text is cut into sentences, which are lower-cased and stripped of punctuation.  Known
+Comment markers are taken off the lines.  The text is cut into sentences, which are lower-cased and stripped of punctuation.  Known
 licence sentences become identifiers, all others drop out, and what remains is matched
 against ordered rules: a licence is found where its sentences follow each other.
 
@@ -27,7 +27,7 @@ RULES = (
              'THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT '
              "LIMITED TO THE WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT"]),
     ("GPL-3.0", ["This work is licensed under the GNU General Public License, version 3"]),
-    ("GPL-3.0-or-later", ["This program is free software: you can redistribute it and/or modify it under the terms of the "
+    ("GPL-3.0-or-later", ["you can redistribute it and/or modify it under the terms of the "
                           "GNU General Public License as published by the Free Software Foundation, either version 3 of "
                           "the License, or (at your option) any later version"]),
     ("BSD-2-Clause", ["Redistributions of source code must retain the above copyright notice, this list of conditions and "
@@ -39,7 +39,10 @@ RULES = (
     ("CC-BY-4.0", ["Licensed under CC BY 4.0"]),
     ("proprietary", ["All rights reserved"]),
 )
-_SENTENCE_END = r"[.;!?]+(?=\s|$)|\n\s*\n"
+# A colon ends a sentence at a line's end, and in "... is free software: you can redistribute it".
+_SENTENCE_END = r"[.;!?]+(?=\s|$)|:(?=[ \t\r]*\n)|(?<=software):|\n\s*\n"
+# Signs before a line's first letter or digit, such as " * ", "# " or "// "; or a marker that is a word.
+_LINE_START = r"(?m)^(?:[^\p{L}\p{N}\n]+|(?:@?REM|dnl)(?:[ \t]+|$))"
 
 
 def _plain(sentence: str) -> str:
@@ -66,7 +69,7 @@ def sentence_ids(text: Column) -> Column:
         return F.filter(F.transform(F.concat(F.array(sentence), lines), ids), lambda i: i > 0)
 
     likely = text.rlike("(?i)licen[cs]e|copyright|all rights reserved|permission notice|as is|free software")
-    return F.when(likely, F.flatten(F.transform(F.split(text, _SENTENCE_END), found))).otherwise(F.array().cast("array<int>"))
+    return F.when(likely, F.flatten(F.transform(F.split(F.regexp_replace(text, _LINE_START, ""), _SENTENCE_END), found))).otherwise(F.array().cast("array<int>"))
 
 
 def find_licences(docs: DataFrame, *, key: str = "doc_id", text: str = "text") -> DataFrame:
