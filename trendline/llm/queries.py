@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trendline.llm import (exact_dedup, fingerprints, language_id, licences, ngram_join, packing, piece_codec, quality,
-                           repeated_passages, secret_scan)
+                           repeated_passages, rule_cascade, secret_scan)
 
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -98,3 +98,10 @@ def languages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def exact_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of documents with identical text and the one of each that stays."""
     return exact_dedup.group_copies(table(spark, tables_dir, "documents"))
+
+
+def rule_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Measures of every document, whether it is too short or repetitive, and whether it passes all quality rules."""
+    judged = rule_cascade.judge(table(spark, tables_dir, "documents"))
+    failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
+    return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", failed.alias("base_failed"), "kept")
