@@ -7,7 +7,7 @@ language's bit, less the share that would have it by chance.
 
 Sequences are four UTF-8 bytes of lower-cased text, with everything that isn't a
 letter read as a space.  The filter learns from a bounded number of labelled texts per
-language, chosen by hash, so a rare language is not drowned by a common one.
+language, chosen by a hash of their key, so a rare language is not drowned by a common one.
 
 A text that is null or has no letter is ``und`` with score 0.  Letters without any known
 sequence give the first language by name, with score 0.
@@ -23,10 +23,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from trendline.llm.sampling import sample_end, sample_place
 from trendline.llm.words import LOWER, Chunk, chunks, mix, per_text, ragged_range
 
 CELLS = 1 << 20
 SEQUENCES = 20_000  # most frequent ones of each language
+_WORD = 64  # languages whose bits share one number
 _LETTERS = np.full(256, 0x20, np.uint8)
 _LETTERS[0x80:] = np.arange(0x80, 0x100)
 for _b in b"abcdefghijklmnopqrstuvwxyz":
@@ -66,39 +68,44 @@ def _counted(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 @dataclass(frozen=True)
 class LanguageFilter:
     languages: tuple[str, ...]
-    cells: np.ndarray
+    cells: np.ndarray  # a row for every 64 languages
     chance: np.ndarray  # how often a foreign sequence has each language's bit
 
     def scores(self, chunk: Chunk) -> np.ndarray:
         """Corrected share of sequences, a row per text and a column per language."""
         codes, counts = _sequences(chunk)
         first, second = _cells(codes)
-        found = self.cells[first] & self.cells[second]
-        hits = np.array([per_text(counts, (found >> i & 1).astype(np.int64), np.add, 0) for i in range(len(self.languages))]).T
-        share = hits / np.maximum(counts, 1)[:, None]
+        hits = []
+        for word in self.cells:
+            found = word[first] & word[second]
+            hits += [per_text(counts, (found >> i & 1).astype(np.int64), np.add, 0)
+                     for i in range(min(_WORD, len(self.languages) - len(hits)))]
+        share = np.array(hits).T / np.maximum(counts, 1)[:, None]
         return np.maximum((share - self.chance) / (1 - self.chance), 0)
 
 
-def fit_languages(docs: DataFrame, *, text: str = "text", lang: str = "lang", max_documents: int = 3000) -> LanguageFilter:
-    """Learn from up to about ``max_documents`` texts of each language of ``docs``; null labels don't count."""
-    known = docs.where(F.col(lang).isNotNull() & F.col(text).isNotNull()).select(F.col(lang).alias("lang"), F.col(text).alias("text"))
+def fit_languages(docs: DataFrame, *, key: str = "doc_id", text: str = "text", lang: str = "lang",
+                  max_documents: int = 3000) -> LanguageFilter:
+    """Learn from up to about ``max_documents`` rows of each language of ``docs``; null labels don't count."""
+    known = docs.where(F.col(lang).isNotNull() & F.col(text).isNotNull()).select(
+        F.col(key).alias("key"), F.col(lang).alias("lang"), F.col(text).alias("text"))
     sizes = {r.lang: r["count"] for r in known.groupBy("lang").count().collect()}
     languages = tuple(sorted(sizes))
     if not languages:
-        return LanguageFilter((), np.zeros(CELLS, np.uint8), np.zeros(0))
-    if len(languages) > 64:
-        raise ValueError("the filter's cells have room for 64 languages")
-    share = F.create_map(*(F.lit(x) for k, n in sizes.items() for x in (k, round(min(1.0, max_documents / n) * 1_000_000))))
-    sample = known.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < F.element_at(share, F.col("lang")))
+        return LanguageFilter((), np.zeros((1, CELLS), np.uint8), np.zeros(0))
+    ends = F.create_map(*(F.lit(x) for k, n in sizes.items() for x in (k, sample_end(max_documents, n))))
+    sample = known.where(sample_place("key") <= F.element_at(ends, F.col("lang"))).select("lang", "text")
     seen = sample.mapInArrow(_counted, "lang string, code long, seen long").groupBy("lang", "code").agg(F.sum("seen").alias("seen"))
     place = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("seen"), "code"))
     top = seen.where("seen > 1").withColumn("place", place).where(F.col("place") <= SEQUENCES).select("lang", "code").toPandas()
-    kind = np.dtype(f"u{max(1, 1 << (len(languages) - 1).bit_length() >> 3)}")
-    cells = np.zeros(CELLS, kind)
+    kind = np.dtype(f"u{max(1, 1 << (min(_WORD, len(languages)) - 1).bit_length() >> 3)}")
+    cells = np.zeros(((len(languages) - 1) // _WORD + 1, CELLS), kind)
+    load = np.zeros(len(languages))
     for i, name in enumerate(languages):
+        word, bit = cells[i // _WORD], kind.type(1 << i % _WORD)
         for at in _cells(top.code[top.lang == name].to_numpy(np.uint64)):
-            cells[at] |= kind.type(1 << i)
-    load = np.array([np.count_nonzero(cells >> i & 1) / CELLS for i in range(len(languages))])
+            word[at] |= bit
+        load[i] = np.count_nonzero(word & bit) / CELLS
     return LanguageFilter(languages, cells, load ** 2)
 
 

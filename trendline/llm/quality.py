@@ -24,6 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from trendline.llm.sampling import in_sample
 from trendline.llm.words import Chunk, chunks, hash_spans, per_text
 
 MEASURES = ("log_bytes", "log_words", "word_length", "upper", "digits", "signs", "distinct_words", "echoed_words",
@@ -188,8 +189,7 @@ def fit_quality(docs: DataFrame, labels: DataFrame, *, key: str = "doc_id", text
     """Learn from up to about ``max_rows`` of the rows of ``docs`` that ``labels`` marks 0 or 1."""
     marks = labels.where(F.col(label).isin(0, 1) & F.col(key).isNotNull()).select(
         F.col(key).alias("key"), F.col(label).cast("int").alias("label"))
-    share = min(1.0, max_rows / max(1, marks.count()))
-    marks = marks.where(F.pmod(F.xxhash64("key"), F.lit(1_000_000)) < F.lit(round(share * 1_000_000)))
+    marks = marks.where(in_sample(max_rows, marks.count(), "key"))
     rows = docs.select(F.col(key).alias("key"), F.col(text).alias("text")).join(F.broadcast(marks), "key")  # max_rows bounds it
     rows = rows.select("label", "text").mapInArrow(_measured, "label int, x array<double>").toPandas()
     x = np.array(rows.x.tolist(), float).reshape(-1, len(MEASURES))

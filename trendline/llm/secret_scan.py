@@ -3,22 +3,25 @@
 The rules find values assigned to a name such as ``password``, cloud access keys and
 long hexadecimal strings.  Beyond them, every long run of token characters is scored
 by two first-order Markov models over characters, one of random strings and one of
-ordinary identifiers.  A run whose log-likelihood ratio per character is high enough
-is reported as ``random``.  All of it runs as SQL expressions on the row's own text.
+ordinary identifiers.  A run that has a letter and a high enough log-likelihood ratio per
+character is reported as ``random``.  All of it runs as SQL expressions on the row's own text.
 
 Spans count code points; the end is exclusive.  Null text counts as empty and has no
 spans.  Repeated rows are scanned each on their own, and an empty table gives an
-empty result.
+empty result.  Other columns stay; one with the name of the result is replaced.
 """
 
 from __future__ import annotations
 
 import math
+import string
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from trendline.llm.sampling import in_sample
+
 # The kinds of spans in the order in which ties at one start are listed.
 KINDS = ("assign", "access", "hex", "random")
 ASSIGN = (r"""((?:(?i)password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?"""
@@ -28,6 +31,9 @@ ACCESS = r"AKIA[A-Z0-9]{12,}"
 HEX = r"[0-9a-f]{32,}"
 TOKEN = r"[A-Za-z0-9+/_=-]{20,}"
 WORD = r"[A-Za-z0-9+/_=-]{6,}"
+# What keys are usually written in: letters and digits, base 64 in both forms, and base 32.
+ALPHABETS = (string.ascii_letters + string.digits, string.ascii_letters + string.digits + "+/",
+             string.ascii_letters + string.digits + "-_", string.ascii_uppercase + "234567")
 
 _SPANS = "array<struct<start:int,kind:int,end:int>>"
 _CODES = 128
@@ -82,12 +88,13 @@ class MarkovRatio:
         return total / F.greatest(F.char_length(token) - 1, F.lit(1))
 
 
-def fit_markov(samples: DataFrame, *, smoothing: float = 1.0) -> MarkovRatio:
+def fit_markov(samples: DataFrame, *, smoothing: float = 10.0) -> MarkovRatio:
     """Learn both models from ``sample STRING, secret BOOLEAN``.
 
     Only pair counts leave the executors, at most two for each pair of ASCII
-    characters.  Unseen pairs count ``smoothing`` times, so without samples every
-    token scores 0.
+    characters.  After each character, ``smoothing`` further ones are taken to be spread
+    like all second characters of the class.  So a pair that was never seen is still
+    judged by its second character, and without samples every token scores 0.
     """
     codes = F.filter(F.transform(F.split("sample", ""), F.ascii), lambda c: (c > 0) & (c < _CODES))
     pairs = (samples.where("sample IS NOT NULL AND secret IS NOT NULL").select("secret", codes.alias("a"))
@@ -99,35 +106,47 @@ def fit_markov(samples: DataFrame, *, smoothing: float = 1.0) -> MarkovRatio:
     logs = {}
     for secret in (True, False):
         seen = {(r.a, r.b): r["count"] for r in pairs if r.secret == secret}
+        often = {b: 1 + sum(seen.get((a, b), 0) for a in alphabet) for b in alphabet}
         for a in alphabet:
-            total = sum(seen.get((a, b), 0) + smoothing for b in alphabet)
+            total = sum(seen.get((a, b), 0) for b in alphabet) + smoothing
             for b in alphabet:
-                logs[secret, a, b] = math.log((seen.get((a, b), 0) + smoothing) / total)
+                logs[secret, a, b] = math.log((seen.get((a, b), 0) + smoothing * often[b] / sum(often.values())) / total)
     return MarkovRatio(tuple(logs[True, a, b] - logs[False, a, b] if (True, a, b) in logs else 0.0
                              for a in range(_CODES) for b in range(_CODES)))
 
 
-def labelled_samples(docs: DataFrame, *, text: str = "text", max_documents: int = 20_000) -> DataFrame:
-    """``sample, secret``: what the rules find, and the other words, of up to about ``max_documents`` texts.
+def random_keys(spark: SparkSession, *, per_alphabet: int = 500, length: int = 40, seed: int = 0) -> DataFrame:
+    """``sample, secret``: made-up keys in the alphabets of ``ALPHABETS``, the same ones for each seed."""
+    letters = F.element_at(F.array(*map(F.lit, ALPHABETS)), F.col("alphabet") + 1)
+    keys = spark.range(per_alphabet * len(ALPHABETS)).select("id", (F.col("id") % len(ALPHABETS)).cast("int").alias("alphabet"))
+    signs = F.transform(F.sequence(F.lit(1), F.lit(length)), lambda i: F.substring(
+        letters, F.pmod(F.xxhash64(F.lit(seed), "id", i), F.char_length(letters)).cast("int") + 1, F.lit(1)))
+    return keys.select(F.array_join(signs, "").alias("sample"), F.lit(True).alias("secret"))
+
+
+def labelled_samples(docs: DataFrame, *, key: str = "doc_id", text: str = "text", max_documents: int = 20_000) -> DataFrame:
+    """``sample, secret``: ``random_keys``, what the rules find in about ``max_documents`` rows, and their other words.
 
-    The texts are chosen by hash, so any run over the same table learns the same models.
+    The words of a text are joined as those of names, paths and constants are, so that these
+    look ordinary.  The rows are chosen by a hash of ``key``, so any run over the same table
+    learns the same models, and a text that repeats counts as often as it comes up.
     """
-    rows = docs.select(F.coalesce(F.col(text), F.lit("")).alias("text"))
-    share = min(1.0, max_documents / max(1, rows.count()))
-    rows = rows.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < F.lit(round(share * 1_000_000)))
+    rows = docs.where(in_sample(max_documents, docs.count(), key)).select(F.coalesce(F.col(text), F.lit("")).alias("text"))
     secrets = F.concat(F.filter(F.regexp_extract_all("text", F.lit(ASSIGN), F.lit(2)), lambda v: F.char_length(v) >= 8),
                        F.regexp_extract_all("text", F.lit(ACCESS), F.lit(0)),
                        F.regexp_extract_all("text", F.lit(HEX), F.lit(0)))
     plain = F.regexp_replace(F.regexp_replace(F.regexp_replace("text", ASSIGN, " "), ACCESS, " "), HEX, " ")
-    words = F.regexp_extract_all(plain, F.lit(WORD), F.lit(0))
+    joint = F.element_at(F.array(*map(F.lit, ("_", "-", "/", ""))), F.pmod(F.xxhash64("text"), F.lit(4)).cast("int") + 1)
+    words = F.call_function("array_join", F.regexp_extract_all(plain, F.lit(WORD), F.lit(0)), joint)
+    words = F.when(F.pmod(F.xxhash64("text"), F.lit(5)) == 0, F.upper(words)).otherwise(words)
     return rows.select(F.explode(secrets).alias("sample"), F.lit(True).alias("secret")).union(
-        rows.select(F.explode(words).alias("sample"), F.lit(False).alias("secret")))
+        rows.select(words.alias("sample"), F.lit(False).alias("secret"))).union(random_keys(docs.sparkSession))
 
 
 def secret_spans(text: Column, model: MarkovRatio, *, least_ratio: float = 0.7) -> Column:
     """Spans of the rules and of other random-looking tokens that no rule's span touches."""
     both = F.struct(rule_spans(text).alias("rules"),
-                    _spans(text, TOKEN, 3, lambda token: model.score(token) >= least_ratio).alias("likely"))
+                    _spans(text, TOKEN, 3, lambda token: token.rlike("[A-Za-z]") & (model.score(token) >= least_ratio)).alias("likely"))
 
     def merge(s: Column) -> Column:
         apart = F.filter(s["likely"], lambda x: ~F.exists(
