@@ -1,12 +1,15 @@
 """Licence scans: recognise licence notices by their sentences.
 
-Comment markers are taken off the lines.  The text is cut into sentences, which are lower-cased and stripped of punctuation.  Known
-licence sentences become identifiers, all others drop out, and what remains is matched
-against ordered rules: a licence is found where its sentences follow each other.  Where one
-notice is part of a longer one, as BSD-2-Clause is of BSD-3-Clause, the longer one counts.
+Comment markers are taken off the lines.  The text is cut into sentences, which are
+lower-cased and stripped of punctuation.  Known licence sentences become identifiers, all
+others drop out, and what remains is matched against ordered rules: a licence is found
+where its sentences follow each other.  Where one notice is part of a longer one, as
+BSD-2-Clause is of BSD-3-Clause, the longer one counts.  Licences that a text declares in
+``SPDX-License-Identifier`` lines are added by the names given there.
 
 Everything runs as SQL expressions on the row's own text.  Null text counts as empty and
-has no licence; repeated rows are scanned each on their own.
+has no licence; repeated rows are scanned each on their own, an empty table gives an empty
+result, and other columns are ignored, whatever their names.
 """
 
 from __future__ import annotations
@@ -85,6 +88,9 @@ _HOLDER = f"^.*{_ENDORSE.replace('specific ', '(?:specific )?')}$"
 _SENTENCE_END = r"[.;!?]+(?=\s|$)|:(?=[ \t\r]*\n)|(?<=software):|\n\s*\n"
 # Signs before a line's first letter or digit, such as " * ", "# " or "// "; or a marker that is a word.
 _LINE_START = r"(?m)^(?:[^\p{L}\p{N}\n]+|(?:@?REM|dnl)(?:[ \t]+|$))"
+# A licence expression after its tag: names joined by AND, OR or WITH, perhaps in brackets.
+_NAME = "[A-Za-z0-9][A-Za-z0-9.+-]*"
+_DECLARED = rf"SPDX-License-Identifier:[ \t]*(\(*{_NAME}\)*(?:[ \t]+(?:AND|OR|WITH)[ \t]+\(*{_NAME}\)*)*)"
 
 
 def _plain(sentence: str) -> str:
@@ -114,9 +120,21 @@ def sentence_ids(text: Column) -> Column:
     return F.when(likely, F.flatten(F.transform(F.split(F.regexp_replace(text, _LINE_START, ""), _SENTENCE_END), found))).otherwise(F.array().cast("array<int>"))
 
 
+def declared_licences(text: Column) -> Column:
+    """Licence names in the text's ``SPDX-License-Identifier`` lines, without the exceptions after ``WITH``."""
+    declared = F.regexp_extract_all(text, F.lit(_DECLARED), F.lit(1))
+    names = F.transform(declared, lambda d: F.regexp_extract_all(F.regexp_replace(d, r"\s+WITH\s+\S+", ""), F.lit(_NAME), F.lit(0)))
+    found = F.filter(F.flatten(names), lambda name: ~name.isin("AND", "OR", "NONE", "NOASSERTION"))
+    return F.when(F.contains(text, F.lit("SPDX-License-Identifier:")), found).otherwise(F.array().cast("array<string>"))
+
+
 def find_licences(docs: DataFrame, *, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """``key, sentence_ids, licences`` of every row; licences are distinct and sorted by name."""
-    line = F.array_join(F.transform("sentence_ids", lambda i: F.concat(F.lit(","), i.cast("string"), F.lit(","))), "")
+    """``key, sentence_ids, licences`` of every row; licences are distinct and sorted by name.
+
+    ``proprietary`` stands alone: notices of open licences reserve all rights as well.
+    """
+    text = F.coalesce(F.col(text), F.lit(""))
+    line =F.array_join(F.transform("sentence_ids", lambda i: F.concat(F.lit(","), i.cast("string"), F.lit(","))), "")
     wanted = [(name, "".join(f",{SENTENCES.index(_plain(s)) + 1}," for s in notice)) for name, notice in RULES]
     hits = []
     for name, ids in wanted:
@@ -125,5 +143,8 @@ def find_licences(docs: DataFrame, *, key: str = "doc_id", text: str = "text") -
             if ids != longer and ids in longer:
                 rest = F.replace(rest, F.lit(longer), F.lit(",0,"))
         hits.append(F.when(F.contains(rest, F.lit(ids)), F.lit(name)))
-    return docs.select(F.col(key), sentence_ids(F.coalesce(F.col(text), F.lit(""))).alias("sentence_ids")).withColumn(
-        "licences", F.array_sort(F.array_distinct(F.array_compact(F.array(*hits)))))
+    found = docs.select(F.col(key).alias("key"), sentence_ids(text).alias("sentence_ids"), declared_licences(text).alias("declared"))
+    found = found.withColumn("licences", F.array_distinct(F.concat("declared", F.array_compact(F.array(*hits)))))
+    other = F.array_remove("licences", "proprietary")
+    return found.select(F.col("key").alias(key), "sentence_ids", F.array_sort(
+        F.when(F.size(other) > 0, other).otherwise(F.col("licences"))).alias("licences"))
