@@ -2,9 +2,10 @@
 
 A byte-pair model merges the best-scoring neighbours of a text again and again.  With
 dropout, each candidate merge is skipped when a hash keyed by the seed, the
-document's id, the word, the place and the merged piece falls under ``dropout``.  So a
-document gets another segmentation for each seed, the same one on every machine and
-after every retry, and a text without skipped merges gets the library's own pieces.
+document's id, the word, its place in the text, the place in the word and the merged piece
+falls under ``dropout``.  So a word is cut in other ways each time it comes up, and a
+document for each seed, but the same way on every machine and after every retry.  A text
+without skipped merges gets the library's own pieces.
 Characters that are no piece become byte pieces, so decoding restores every text.
 
 The underscore-like U+2581 that models use for a space becomes byte pieces too, as
@@ -87,6 +88,24 @@ def _with_space(chunk: Chunk) -> tuple[np.ndarray, np.ndarray]:
     return (np.insert(chunk.data, chunk.starts[:-1][some], 0x20), chunk.starts + np.concatenate([[0], np.cumsum(some)]))
 
 
+def _merged(data: np.ndarray, begin: np.ndarray, end: np.ndarray, model: PieceModel, skip=None):
+    """Pieces of the spans of ``data`` and how many each has; and the unit, place and merge of all candidates, by unit."""
+    size, offered = end - begin, []
+    symbols, at = _symbols(data[ragged_range(begin, size)], model)
+    counts = np.diff(np.searchsorted(at, np.concatenate([[0], np.cumsum(size)])))
+
+    def seen(*candidates: np.ndarray) -> np.ndarray:
+        offered.append(candidates)
+        return np.zeros(len(candidates[0]), bool)
+
+    pieces, counts = merge_units(symbols, counts, model.table, skip or seen)
+    if not offered:
+        return pieces, counts, None
+    offered = [np.concatenate(x) for x in zip(*offered)]
+    order = np.argsort(offered[0], kind="stable")
+    return pieces, counts, [x[order] for x in offered]
+
+
 def _encode(batches: Iterable[pa.RecordBatch], path: str, dropout: float, seed: int) -> Iterator[pa.RecordBatch]:
     model, limit = load_model(path), np.uint64(min(dropout * 2.0 ** 64, 2.0 ** 64 - 2048))
     for chunk in chunks(batches, limit=300_000):
@@ -98,18 +117,24 @@ def _encode(batches: Iterable[pa.RecordBatch], path: str, dropout: float, seed:
         begin = np.flatnonzero(cut)
         end = np.append(begin[1:], len(data))[:len(begin)]
         row = np.searchsorted(starts, begin, "right") - 1
-        keys = hash_spans(data, begin, end)
+        words, which, back = np.unique(hash_spans(data, begin, end), return_index=True, return_inverse=True)
+        pieces, counts, offered = _merged(data, begin[which], end[which], model)
         if dropout:
-            keys = mix(keys ^ mix(np.asarray(chunk.rows.column("salt")).view(np.uint64) + np.uint64(seed))[row])
-        keys, which, back = np.unique(keys, return_index=True, return_inverse=True)
-        size = (end - begin)[which]
-        symbols, at = _symbols(data[ragged_range(begin[which], size)], model)
-        counts = np.diff(np.searchsorted(at, np.concatenate([[0], np.cumsum(size)])))
-
-        def skip(unit: np.ndarray, place: np.ndarray, merge: np.ndarray) -> np.ndarray:
-            return mix(keys[unit] + mix((place << 32 | model.table.result[merge]).view(np.uint64))) < limit
-
-        pieces, counts = merge_units(symbols, counts, model.table, skip if dropout else None)
+            salt = mix(np.asarray(chunk.rows.column("salt")).view(np.uint64) + np.uint64(seed))
+            keys = mix(words[back] ^ mix(salt[row] + (begin - starts[row]).astype(np.uint64)))
+
+            def skip(unit: np.ndarray, place: np.ndarray, merge: np.ndarray) -> np.ndarray:
+                return mix(keys[unit] + mix((place << 32 | model.table.result[merge]).view(np.uint64))) < limit
+
+            # A place whose word is offered no merge that it skips has the word's plain pieces.
+            unit, place, merge = offered
+            first = np.searchsorted(unit, np.arange(len(words) + 1))
+            some = np.diff(first)[back]
+            at, tried = np.repeat(np.arange(len(back)), some), ragged_range(first[back], some)
+            other = np.unique(at[skip(at, place[tried], merge[tried])])
+            back[other] = len(words) + np.arange(len(other))
+            more, more_counts, _ = _merged(data, begin[other], end[other], model, lambda unit, *what: skip(other[unit], *what))
+            pieces, counts = np.concatenate([pieces, more]), np.concatenate([counts, more_counts])
         first = np.cumsum(counts) - counts
         pieces = pieces[ragged_range(first[back], counts[back])]
         ends = np.concatenate([[0], np.cumsum(counts[back])])[np.searchsorted(begin, starts)]
