@@ -62,8 +62,8 @@ def _expand(a: np.ndarray, b: np.ndarray, count: int) -> tuple[np.ndarray, np.nd
 class _Parts:
     """Which sets hang together so far, as one label per set."""
 
-    def __init__(self, size: int):
-        self.label = np.arange(size)
+    def __init__(self, label: np.ndarray):
+        self.label = label
 
     def join(self, a: np.ndarray, b: np.ndarray) -> Iterator[tuple[int, int]]:
         """Link pairs; yields those that joined two parts."""
@@ -85,11 +85,13 @@ class _Parts:
             self.label = new[self.label]
 
 
-def spanning_links(sizes: np.ndarray, bits: np.ndarray, percent: int, test: Test | None = None) -> list[tuple[int, int]]:
+def spanning_links(sizes: np.ndarray, bits: np.ndarray, percent: int, test: Test | None = None,
+                   parts: np.ndarray | None = None) -> list[tuple[int, int]]:
     """Links that connect exactly the sets which all links together connect.
 
     Sets are linked when ``test`` says so, or without it when their bitmaps allow
-    ``100 * intersection >= percent * union``.
+    ``100 * intersection >= percent * union``.  Sets with equal numbers in ``parts``, which
+    are below ``len(sizes)``, hang together from the start.
     """
     order = np.lexsort((bits[:, 0], sizes))
     sizes, bits = sizes[order].astype(np.int64), bits[order]
@@ -98,7 +100,7 @@ def spanning_links(sizes: np.ndarray, bits: np.ndarray, percent: int, test: Test
     levels = [_Level(bits, sizes, sizes, sizes - own, one, one + 1)]
     while len(levels[-1].low) > 1:
         levels.append(levels[-1].above())
-    parts, links = _Parts(len(sizes)), []
+    parts, links = _Parts(one.copy() if parts is None else parts[order]), []
     stack = [(len(levels) - 1, np.array([0]), np.array([0]))]
     while stack:
         height, a, b = stack.pop()
