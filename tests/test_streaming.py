@@ -61,6 +61,26 @@ def test_stream_with_restart_equals_batch(spark, tmp_path):
     assert bag((r.window_end_ms, r.rank, r.topic, r.score) for r in got) == bag(want)
 
 
+def test_stream_stopped_in_mid_run_loses_and_repeats_nothing(spark, tmp_path):
+    feed, out, ck = str(tmp_path / "feed"), str(tmp_path / "out"), str(tmp_path / "ck")
+    batches = [[(10 * i + k, topic_line(f"t{k}", "all", guests=i)) for k in range(3)] for i in range(12)] + [[(900, "{}")]]
+    land(spark, feed, batches)
+    write, seen = S.window_folder_sink(out), []
+
+    def sink(board):
+        write(board)
+        seen.append(1)
+
+    query = S.start_trending(stream_lines(spark, feed, max_files_per_trigger=1), sink, ck, trigger="0 seconds")
+    while len(seen) < 4 and query.isActive:
+        query.awaitTermination(0.05)
+    query.stop()  # in the middle of whatever it does
+    assert query.exception() is None and len(seen) < len(batches)
+    run_to_end(S.start_trending(stream_lines(spark, feed, max_files_per_trigger=1), sink, ck))
+    got = spark.read.parquet(out).select("window_end_ms", "rank", "topic", "score").collect()
+    assert bag(got) == bag(T.trending_topics(lines_frame(spark, [row for batch in batches for row in batch])).collect())
+
+
 def test_late_line_counts_only_in_open_windows(spark, tmp_path):
     feed, out, ck = str(tmp_path / "feed"), str(tmp_path / "out"), str(tmp_path / "ck")
     batches = [[(5, topic_line("a"))], [(25, "{}")], [(26, "{}")], [(6, topic_line("late"))],

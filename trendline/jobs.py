@@ -11,19 +11,24 @@ quarantine) write under a fresh folder of the session's shared folder
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from trendline.operators import archive as AR
 from trendline.operators import feed_quality as FQ
 from trendline.operators import filters as FL
 from trendline.operators import graph as GRAPH
 from trendline.operators import groups as GR
+from trendline.operators import members as MB
 from trendline.operators import mentions as M
 from trendline.operators import sketches as SK
 from trendline.operators import topics as TP
 from trendline.operators import windows as W
+from trendline.operators.recommendations import group_recommendations as recommend
+from trendline.plans import corrections as C
 from trendline.plans import trending as T
 from trendline.session import configure, work_dir
-from trendline.sinks.leaderboard import read_by_day, read_text_by_window, write_lines_by_day, write_text_by_window
+from trendline.sinks.leaderboard import (read_by_day, read_text_by_window, write_by_window, write_lines_by_day,
+                                         write_text_by_window)
 from trendline.sources.feed import read_lines, read_table, table_path
 
 
@@ -239,6 +244,23 @@ def place_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     return GR.place_scores(lines_of(spark, tables_dir))
 
 
+# --- members ---------------------------------------------------------------------
+
+def lines_with_archived_state(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every answer in the feed with the member's last answer before it in the archive."""
+    return MB.previous_answers(lines_of(spark, tables_dir), read_table(spark, tables_dir, "rsvp_archive"))
+
+
+def double_booked_members(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Members who said yes to two events that start within two hours of each other."""
+    return MB.double_booked_members(read_table(spark, tables_dir, "rsvp_archive"))
+
+
+def group_recommendations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Up to five further groups for every member, near theirs and with common topics."""
+    return recommend(read_table(spark, tables_dir, "rsvp_archive"), read_table(spark, tables_dir, "group_directory"))
+
+
 # --- topics -------------------------------------------------------------------------
 
 def member_reach_per_topic(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -280,3 +302,15 @@ def leaderboard_text_by_window(spark: SparkSession, tables_dir: str) -> DataFram
     path = work_dir(spark, "leaderboard-text") + "/windows"
     write_text_by_window(trending_topics(spark, tables_dir), path)
     return read_text_by_window(spark, path)
+
+
+def leaderboard_corrections(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Publish the leaderboards without late lines as a table, then correct it; returns what changed."""
+    lines = lines_of(spark, tables_dir)
+    folder = work_dir(spark, "leaderboard-corrections")
+    write_by_window(T.trending_topics_with_lateness(lines, lateness_s=60), f"{folder}/windows")
+    published = spark.read.parquet(f"{folder}/windows").withColumn("window_end_ms", F.col("window_end_ms").cast("bigint"))
+    C.leaderboard_corrections(published, T.trending_topics(lines)).write.parquet(f"{folder}/corrections")
+    corrections = spark.read.parquet(f"{folder}/corrections")
+    C.apply_corrections(spark, f"{folder}/windows", corrections)
+    return corrections

@@ -32,6 +32,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from trendline.operators.filters import filter_geo
+from trendline.operators.members import member_sessions
 from trendline.operators.mentions import topic_mentions, with_document
 from trendline.operators.topics import distinct_topics, first_sightings_of
 from trendline.operators.windows import rank_topics
@@ -148,6 +149,15 @@ def ingest_lines(landed: DataFrame, table: str, checkpoint: str, *,
     return set_trigger(writer, trigger).start(table)
 
 
+def start_member_sessions(lines: DataFrame, table: str, checkpoint: str, *, lateness_s: int = 0, gap_s: int = 1800,
+                          trigger: str | None = None) -> StreamingQuery:
+    """Append every member's burst of answers to the table at ``table`` (parquet), once it has closed."""
+    configure(lines.sparkSession)
+    sessions = member_sessions(lines.withWatermark("arrival_ts", f"{int(lateness_s)} seconds"), gap_s=gap_s)
+    writer = sessions.writeStream.format("parquet").outputMode("append").option("checkpointLocation", checkpoint).option("path", table)
+    return _start_single(lines.sparkSession, set_trigger(writer, trigger))
+
+
 def start_new_topic_alerts(lines: DataFrame, alerts: str, checkpoint: str, *,
                            lateness_s: int = 0, pane_s: int = 60, snapshot_every: int = 32,
                            trigger: str | None = None) -> StreamingQuery:
