@@ -11,7 +11,6 @@ from tests.test_streaming import land, run_to_end, topic_line
 from trendline.operators import members as M
 from trendline.plans import corrections as C
 from trendline.plans import trending as T
-from trendline.sinks.leaderboard import write_by_window
 from trendline.sources.feed import stream_lines
 from trendline.streaming import jobs as S
 
@@ -84,14 +83,13 @@ def test_corrections_turn_the_published_boards_into_the_full_ones(spark, tmp_pat
     late = [(5, topic_line("a", "b")), (25, topic_line("b")), (6, topic_line("late", "b", guests=3)), (100, topic_line("c")), (7, topic_line("x"))]
     lines, path = lines_frame(spark, late), str(tmp_path / "boards")
     full = T.trending_topics(lines, n=2)
-    write_by_window(T.trending_topics_with_lateness(lines, lateness_s=0, n=2), path)
-    published = spark.read.parquet(path).withColumn("window_end_ms", F.col("window_end_ms").cast("bigint"))
+    C.publish_by_hour(T.trending_topics_with_lateness(lines, lateness_s=0, n=2), path)
+    published = C.read_published(spark, path)
     changes = C.leaderboard_corrections(published, full).checkpoint()
     sides = [{(r.window_end_ms, r.topic): (r.rank, r.score) for r in board.collect()} for board in (published, full)]
     assert {(r.window_end_ms, r.topic): tuple(r)[2:] for r in changes.collect()} == {
         key: sum((side.get(key, (None, None)) for side in sides), ()) for key in {**sides[0], **sides[1]}
         if sides[0].get(key) != sides[1].get(key)}
     C.apply_corrections(spark, path, changes)
-    got = spark.read.parquet(path).select(F.col("window_end_ms").cast("bigint"), "rank", "topic", "score")
-    assert bag(got.collect()) == bag(full.collect()) and changes.count() > 0
+    assert bag(C.read_published(spark, path).select(full.columns).collect()) == bag(full.collect()) and changes.count() > 0
     assert C.leaderboard_corrections(full, full).count() == 0

@@ -11,7 +11,6 @@ quarantine) write under a fresh folder of the session's shared folder
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from trendline.operators import archive as AR
 from trendline.operators import feed_quality as FQ
@@ -27,8 +26,7 @@ from trendline.operators.recommendations import group_recommendations as recomme
 from trendline.plans import corrections as C
 from trendline.plans import trending as T
 from trendline.session import configure, work_dir
-from trendline.sinks.leaderboard import (read_by_day, read_text_by_window, write_by_window, write_lines_by_day,
-                                         write_text_by_window)
+from trendline.sinks.leaderboard import read_by_day, read_text_by_window, write_lines_by_day, write_text_by_window
 from trendline.sources.feed import read_lines, read_table, table_path
 
 
@@ -308,9 +306,9 @@ def leaderboard_corrections(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Publish the leaderboards without late lines as a table, then correct it; returns what changed."""
     lines = lines_of(spark, tables_dir)
     folder = work_dir(spark, "leaderboard-corrections")
-    write_by_window(T.trending_topics_with_lateness(lines, lateness_s=60), f"{folder}/windows")
-    published = spark.read.parquet(f"{folder}/windows").withColumn("window_end_ms", F.col("window_end_ms").cast("bigint"))
+    C.publish_by_hour(T.trending_topics_with_lateness(lines, lateness_s=60), f"{folder}/boards")
+    published = C.read_published(spark, f"{folder}/boards")
     C.leaderboard_corrections(published, T.trending_topics(lines)).write.parquet(f"{folder}/corrections")
     corrections = spark.read.parquet(f"{folder}/corrections")
-    C.apply_corrections(spark, f"{folder}/windows", corrections)
+    C.apply_corrections(spark, f"{folder}/boards", corrections)
     return corrections

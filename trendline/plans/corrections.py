@@ -5,8 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trendline.sinks.leaderboard import write_by_window
-
 
 def leaderboard_corrections(published: DataFrame, full: DataFrame) -> DataFrame:
     """Every place that differs: ``window_end_ms, topic`` and rank and score on either side.
@@ -19,20 +17,25 @@ def leaderboard_corrections(published: DataFrame, full: DataFrame) -> DataFrame:
     return old.join(new, ["window_end_ms", "topic"], "full").where(~same)
 
 
-def corrected(published: DataFrame, corrections: DataFrame) -> DataFrame:
-    """The full leaderboards of all windows that ``corrections`` names, from the published ones."""
-    windows = corrections.select("window_end_ms").distinct()
-    both = published.join(windows, "window_end_ms", "left_semi").join(corrections, ["window_end_ms", "topic"], "full")
-    fixed = F.col("published_rank").isNotNull() | F.col("full_rank").isNotNull()
-    return both.select("window_end_ms", F.when(fixed, F.col("full_rank")).otherwise(F.col("rank")).alias("rank"), "topic",
-                       F.when(fixed, F.col("full_score")).otherwise(F.col("score")).alias("score")).where("rank IS NOT NULL")
+def publish_by_hour(board: DataFrame, path: str) -> None:
+    """Write leaderboards as a table at ``path`` with a partition per hour, replacing the hours that ``board`` has."""
+    rows = board.withColumn("hour", F.floor(F.col("window_end_ms") / 3_600_000)).repartition("hour")
+    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("hour").parquet(path)
+
+
+def read_published(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.parquet(path).drop("hour")
 
 
 def apply_corrections(spark: SparkSession, path: str, corrections: DataFrame) -> None:
-    """Rewrite the windows of the leaderboard table at ``path`` that need it; the others stay untouched.
+    """Rewrite the hours of the leaderboard table at ``path`` that need it; the others stay untouched.
 
-    A window that a full leaderboard lacks would stay, but late lines only add to windows.
+    An hour that loses all its rows would stay too, but late lines only add to windows.
     """
-    published = spark.read.parquet(path).withColumn("window_end_ms", F.col("window_end_ms").cast("bigint"))
-    # Checkpointed, as Spark can't replace partitions that it is still reading.
-    write_by_window(corrected(published, corrections).checkpoint(), path)
+    hours = corrections.select(F.floor(F.col("window_end_ms") / 3_600_000).alias("hour")).distinct()
+    published = spark.read.parquet(path).join(hours, "hour", "left_semi").drop("hour")
+    changed = F.col("published_rank").isNotNull() | F.col("full_rank").isNotNull()
+    full = published.join(corrections, ["window_end_ms", "topic"], "full").select(
+        "window_end_ms", F.when(changed, F.col("full_rank")).otherwise(F.col("rank")).alias("rank"), "topic",
+        F.when(changed, F.col("full_score")).otherwise(F.col("score")).alias("score")).where("rank IS NOT NULL")
+    publish_by_hour(full.checkpoint(), path)  # Spark can't replace partitions that it is still reading
