@@ -66,6 +66,31 @@ def test_large_group_of_near_copies_is_one_component(spark):
     assert ngram_join.drop_similar(docs, size=4, percent=85).columns == docs.columns
 
 
+def test_one_document_of_each_group_stays(spark):
+    """Made-up rows: near copies, two equal rows with one id, and an id that repeats with another text."""
+    words = [f"word{i}" for i in range(60)]
+    near = [" ".join(words[:i] + ["new"] + words[i + 1:]) for i in (58, 59)]
+    rows = [(3, " ".join(words)), (1, near[0]), (2, near[1]), (5, "equal rows stay once"), (5, "equal rows stay once"),
+            (7, near[0]), (7, "another text of its own"), (8, None), (9, ""), (None, "no id")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    want = [(1, near[0]), *rows[4:]]  # ids that repeat with other texts keep all their rows
+    assert Counter(texts(ngram_join.drop_similar(docs))) == Counter(want)
+    plain = docs.where("doc_id < 5")
+    assert texts(ngram_join.drop_similar(plain)) == [(1, near[0])]
+
+
+@pytest.mark.parametrize("links", ["chain", "two parts"])
+def test_groups_larger_than_a_block(spark, links):
+    """Texts that are alike in a chain only, or in two parts that look alike to the sketches, over many blocks."""
+    words = [f"w{i}" for i in range(700)]
+    rows = [(i, " ".join(words[3 * i:3 * i + 60])) for i in range(150)]
+    if links == "two parts":
+        rows = [(i, " ".join(words[:50] + [f"x{i % 2}y{k}" for k in range(12)] + [f"only{i}"])) for i in range(150)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = ngram_join.similar_groups(docs, size=2, percent=80, block=20)
+    assert bag(got) == similar(rows, 2, 80)
+
+
 @pytest.mark.parametrize("length", [5, 35])
 def test_repeated_passages(odd_docs, length):
     assert bag(repeated_passages.remove_repeats(odd_docs, length=length)) == without_repeats(texts(odd_docs), length)

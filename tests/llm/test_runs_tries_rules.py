@@ -111,11 +111,11 @@ def measures_of(text):
 def rejected(text, m):
     """The default rules in plain Python."""
     text = text or ""
-    letters, capitals = sum(map(str.isalpha, text)), sum(map(str.isupper, text))
+    capitals = sum(map(str.isupper, text))
     bare = sum(not any(map(str.isalpha, w)) for w in text.split())
     return (m["n_words"] < 50 or 2 * m["n_repeat_words"] > m["n_words"] or 10 * m["n_symbols"] > m["n_words"]
             or 10 * m["n_dup_lines"] > 3 * m["n_lines"] or not 2 <= m["word_chars"] / m["n_words"] <= 15
-            or 2 * capitals > letters or 5 * bare > m["n_words"])
+            or 2 * capitals > m["word_chars"] or 5 * bare > m["n_words"])
 
 
 def test_rules_as_a_cascade(spark, odd_docs):

@@ -29,7 +29,8 @@ ASSIGN = (r"""((?:(?i)password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*
 # A run of these characters is matched whole or not at all, so the least length can stand in the pattern.
 ACCESS = r"AKIA[A-Z0-9]{12,}"
 HEX = r"[0-9a-f]{32,}"
-TOKEN = r"[A-Za-z0-9+/_=-]{20,}"
+LEAST_TOKEN = 20
+TOKEN = rf"[A-Za-z0-9+/_=-]{{{LEAST_TOKEN},}}"
 WORD = r"[A-Za-z0-9+/_=-]{6,}"
 # What keys are usually written in: letters and digits, base 64 in both forms, and base 32.
 ALPHABETS = (string.ascii_letters + string.digits, string.ascii_letters + string.digits + "+/",
@@ -127,6 +128,7 @@ def random_keys(spark: SparkSession, *, per_alphabet: int = 500, length: int = 4
 def labelled_samples(docs: DataFrame, *, key: str = "doc_id", text: str = "text", max_documents: int = 20_000) -> DataFrame:
     """``sample, secret``: ``random_keys``, what the rules find in about ``max_documents`` rows, and their other words.
 
+    Only words too short for the models to judge count, as longer ones may be secrets.
     The words of a text are joined as those of names, paths and constants are, so that these
     look ordinary.  The rows are chosen by a hash of ``key``, so any run over the same table
     learns the same models, and a text that repeats counts as often as it comes up.
@@ -137,7 +139,8 @@ def labelled_samples(docs: DataFrame, *, key: str = "doc_id", text: str = "text"
                        F.regexp_extract_all("text", F.lit(HEX), F.lit(0)))
     plain = F.regexp_replace(F.regexp_replace(F.regexp_replace("text", ASSIGN, " "), ACCESS, " "), HEX, " ")
     joint = F.element_at(F.array(*map(F.lit, ("_", "-", "/", ""))), F.pmod(F.xxhash64("text"), F.lit(4)).cast("int") + 1)
-    words = F.call_function("array_join", F.regexp_extract_all(plain, F.lit(WORD), F.lit(0)), joint)
+    words = F.filter(F.regexp_extract_all(plain, F.lit(WORD), F.lit(0)), lambda w: F.char_length(w) < LEAST_TOKEN)
+    words = F.call_function("array_join", words, joint)
     words = F.when(F.pmod(F.xxhash64("text"), F.lit(5)) == 0, F.upper(words)).otherwise(words)
     return rows.select(F.explode(secrets).alias("sample"), F.lit(True).alias("secret")).union(
         rows.select(words.alias("sample"), F.lit(False).alias("secret"))).union(random_keys(docs.sparkSession))
