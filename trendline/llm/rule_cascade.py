@@ -41,7 +41,7 @@ RULES = (
     Rule("symbols", "10 * n_symbols > n_words"),
     Rule("repeated lines", "10 * n_dup_lines > 3 * n_lines"),
     Rule("word length", "word_chars < 2 * n_words OR word_chars > 15 * n_words"),
-    Rule("capitals", r"2 * regexp_count(text, '\\p{Lu}') > regexp_count(text, '\\p{L}')"),
+    Rule("capitals", r"2 * char_length(regexp_replace(text, '[^\\p{Lu}]+', '')) > word_chars"),
     Rule("few letters", r"5 * regexp_count(text, '(?<!\\S)[^\\p{L}\\s]+(?!\\S)') > n_words"),
 )
 
@@ -59,10 +59,8 @@ def _given(value: Column, then) -> Column:
 
 def _repeated(words: Column) -> Column:
     """How many words lie in a window of three that stands in the text at least twice."""
-    n = F.greatest(F.size(words) - 2, F.lit(0))
-    windows = F.transform(
-        F.arrays_zip(F.slice(words, F.lit(1), n).alias("a"), F.slice(words, F.lit(2), n).alias("b"), F.slice(words, F.lit(3), n).alias("c")),
-        lambda w: F.xxhash64(w["a"], w["b"], w["c"]))
+    windows = F.transform(F.slice(words, F.lit(1), F.greatest(F.size(words) - 2, F.lit(0))),
+                          lambda w, i: F.xxhash64(w, F.get(words, i + 1), F.get(words, i + 2)))
 
     def places(by_hash: Column) -> Column:
         size = F.size(by_hash)
