@@ -40,12 +40,11 @@ def _ppm(score: Column, people: Column) -> Column:
 def rank_rising(sums: DataFrame, *, n: int = 20) -> DataFrame:
     """The ``n`` topics of every window whose share grew most; ties by topic.
 
-    ``window_end_ms, rank, topic, share_ppm, prev_share_ppm, growth_ppm``.  The
-    totals that are broadcast have one row per window.
+    ``window_end_ms, rank, topic, share_ppm, prev_share_ppm, growth_ppm``.
     """
     totals = sums.where("topic IS NULL").select(
         "window_end_ms", F.col("score").alias("people"), F.col("prev_score").alias("prev_people"))
-    shares = sums.where("topic IS NOT NULL AND score IS NOT NULL").join(F.broadcast(totals), "window_end_ms").select(
+    shares = sums.where("topic IS NOT NULL AND score IS NOT NULL").join(totals, "window_end_ms").select(
         "window_end_ms", "topic", _ppm(F.col("score"), F.col("people")).alias("share_ppm"),
         _ppm(F.col("prev_score"), F.col("prev_people")).alias("prev_share_ppm"))
     grown = shares.withColumn("growth_ppm", F.col("share_ppm") - F.col("prev_share_ppm")).where("growth_ppm > 0")

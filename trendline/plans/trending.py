@@ -107,13 +107,15 @@ def trending_topics_per_watch(lines: DataFrame, watchlist: DataFrame, *,
     """One leaderboard per saved geographic filter, all in one job.
 
     Mentions are first summed per window, place and topic (hot places and
-    topics collapse map-side).  Each place row is then offered under the
-    eight ways of skipping country, state and city, and meets the filters
-    with the same skipped arguments through an equi-join.  Watches with the same
-    filter share one ranking; only ranked rows are then copied to each watch.
+    topics collapse map-side).  Each place row is then offered once for each way of
+    skipping country, state and city that the watch list uses (there are eight), and
+    meets the filters with the same skipped arguments through an equi-join.  Watches
+    with the same filter share one ranking; only ranked rows are then copied to each watch.
     """
     places = ["country", "state", "city"]
     scores = topic_scores(topic_mentions(lines), window_s, slide_s, keys=places)
+    watches = _watch_args(watchlist, default_n)
+    size, most, masks = watches.agg(F.count(F.lit(1)), F.max("n"), F.collect_set("mask")).first()
     offered = scores.select(
         "window_end_ms", "topic", "score",
         F.inline(F.array(*[
@@ -122,9 +124,7 @@ def trending_topics_per_watch(lines: DataFrame, watchlist: DataFrame, *,
                 (F.col("country") if mask & 1 else F.lit("")).alias("k_country"),
                 (F.col("state") if mask & 2 else F.lit("")).alias("k_state"),
                 (F.col("city") if mask & 4 else F.lit("")).alias("k_city"))
-            for mask in range(8)])))
-    watches = _watch_args(watchlist, default_n)
-    size, most = watches.agg(F.count(F.lit(1)), F.max("n")).first()
+            for mask in sorted(masks) or [0]])))
     place_filter = ["mask", "k_country", "k_state", "k_city"]
     filters = watches.select(*place_filter).distinct()
     if size <= WATCHLIST_BROADCAST_ROWS:
