@@ -68,13 +68,14 @@ class WordTokenizer:
         inside_odd = np.zeros(len(data) + 1, np.int8)
         inside_odd[begin[odd]] = 1
         np.add.at(inside_odd, end[odd], -1)
-        cut &= ~(IS_SPACE[data] | (np.cumsum(inside_odd[:-1]) > 0))
+        inside_odd = np.cumsum(inside_odd[:-1], dtype=np.int8) > 0
+        cut &= ~(IS_SPACE[data] | inside_odd)
         cut[begin] = True
         start = np.flatnonzero(cut)
         word = np.searchsorted(begin, start, "right") - 1
         stop = np.minimum(np.append(start[1:], len(data)), end[word])
         # Words for the library keep their case: it lowers more than ASCII.
-        data = np.where(np.cumsum(inside_odd[:-1]) > 0, chunk.data, data)
+        data = np.where(inside_odd, chunk.data, data)
         _, which, back = np.unique(hash_spans(data, start, stop), return_index=True, return_inverse=True)
         ids, counts = self._distinct(data, start[which], stop[which], odd[word[which]])
         first = np.cumsum(counts) - counts

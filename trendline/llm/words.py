@@ -9,7 +9,7 @@ mixed; equal words have equal hashes in every task and on every machine.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -47,25 +47,28 @@ _UP, _DOWN = _powers(_BASE), _powers(_INVERSE)
 _BYTE = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(_BASE))
 
 
-def _steps(base: int, top: int) -> np.ndarray:
-    return np.array([pow(base, i << 16, 1 << 64) for i in range(top + 1)], np.uint64)
+def _span_hashes(size: int, items: Callable[[int, int], np.ndarray], start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """Hashes of spans of ``size`` values that ``items(i, j)`` gives block by block, so one array of that size is held."""
+    sums = np.zeros(size + 1, np.uint64)
+    for i in range(0, size, _BLOCK):
+        block = sums[i + 1:i + 1 + _BLOCK]
+        np.multiply(items(i, i + len(block)), _UP[:len(block)], out=block)
+        block *= np.uint64(pow(_BASE, i, 1 << 64))
+    np.cumsum(sums, out=sums)
+    back = _DOWN[start & (_BLOCK - 1)]
+    if size >= _BLOCK:
+        back *= np.array([pow(_INVERSE, i, 1 << 64) for i in range(0, size + 1, _BLOCK)], np.uint64)[start >> 16]
+    return mix((sums[end] - sums[start]) * back + (end - start).astype(np.uint64))
 
 
 def hash_items(items: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
     """A 64-bit hash of the sequence ``items[start:end]`` of 64-bit values, for each span."""
-    top = len(items) >> 16
-    up = (_steps(_BASE, top)[:, None] * _UP).reshape(-1)[:len(items)] if top else _UP[:len(items)]
-    sums = np.zeros(len(items) + 1, np.uint64)
-    np.cumsum(items * up, out=sums[1:])
-    back = _DOWN[start & (_BLOCK - 1)]
-    if top:
-        back *= _steps(_INVERSE, top)[start >> 16]
-    return mix((sums[end] - sums[start]) * back + (end - start).astype(np.uint64))
+    return _span_hashes(len(items), lambda i, j: items[i:j], start, end)
 
 
 def hash_spans(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
     """A 64-bit hash of the bytes ``data[start:end]`` of each span."""
-    return hash_items(_BYTE[data], start, end)
+    return _span_hashes(len(data), lambda i, j: _BYTE[data[i:j]], start, end)
 
 
 @dataclass
