@@ -55,11 +55,13 @@ class MergeTable:
 
 
 def merge_units(symbols: np.ndarray, counts: np.ndarray, table: MergeTable,
-                skip: Callable[[np.ndarray, np.ndarray, np.ndarray], np.ndarray] | None = None) -> tuple[np.ndarray, np.ndarray]:
+                skip: Callable[[np.ndarray, np.ndarray, np.ndarray], np.ndarray] | None = None,
+                made: list[tuple[np.ndarray, np.ndarray, np.ndarray]] | None = None) -> tuple[np.ndarray, np.ndarray]:
     """Merge each unit of ``counts[i] > 0`` symbols to the end; returns all symbols and their new counts.
 
     ``skip(unit, place, merge)`` may rule candidate merges out: ``place`` is where the
-    left symbol begins in its unit, counted in first symbols.
+    left symbol begins in its unit, counted in first symbols.  ``made`` is given the same
+    three arrays for the merges that were made.
 
     Symbols stay in place and are chained, so a round touches only what it merges,
     besides one pass for each unit's best pair.
@@ -102,6 +104,8 @@ def merge_units(symbols: np.ndarray, counts: np.ndarray, table: MergeTable,
             begin = np.cumsum(size) - size
             going = best != NEVER
         left = begin[going] + (best[going] & ((1 << _PLACE_BITS) - 1))
+        if made is not None:
+            made.append((unit[left], place[left], merge[left]))
         right = after[left]
         symbols[left] = table.result[merge[left]]
         alive[right], order[right] = False, NEVER
@@ -112,4 +116,4 @@ def merge_units(symbols: np.ndarray, counts: np.ndarray, table: MergeTable,
     if not done:
         return symbols[:-1], np.zeros(len(counts), np.int64)
     unit, place, symbols = (np.concatenate(x) for x in zip(*done))
-    return symbols[np.lexsort((place, unit))], np.bincount(unit, minlength=len(counts))
+    return symbols[np.argsort(unit << _PLACE_BITS | place)], np.bincount(unit, minlength=len(counts))

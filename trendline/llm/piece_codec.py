@@ -88,27 +88,16 @@ def _with_space(chunk: Chunk) -> tuple[np.ndarray, np.ndarray]:
     return (np.insert(chunk.data, chunk.starts[:-1][some], 0x20), chunk.starts + np.concatenate([[0], np.cumsum(some)]))
 
 
-def _merged(data: np.ndarray, begin: np.ndarray, end: np.ndarray, model: PieceModel, skip=None):
-    """Pieces of the spans of ``data`` and how many each has; and the unit, place and merge of all candidates, by unit."""
-    size, offered = end - begin, []
+def _merged(data: np.ndarray, begin: np.ndarray, end: np.ndarray, model: PieceModel, skip=None, made=None):
+    """Pieces of the spans of ``data``, and how many each has."""
+    size = end - begin
     symbols, at = _symbols(data[ragged_range(begin, size)], model)
-    counts = np.diff(np.searchsorted(at, np.concatenate([[0], np.cumsum(size)])))
-
-    def seen(*candidates: np.ndarray) -> np.ndarray:
-        offered.append(candidates)
-        return np.zeros(len(candidates[0]), bool)
-
-    pieces, counts = merge_units(symbols, counts, model.table, skip or seen)
-    if not offered:
-        return pieces, counts, None
-    offered = [np.concatenate(x) for x in zip(*offered)]
-    order = np.argsort(offered[0], kind="stable")
-    return pieces, counts, [x[order] for x in offered]
+    return merge_units(symbols, np.diff(np.searchsorted(at, np.concatenate([[0], np.cumsum(size)]))), model.table, skip, made)
 
 
 def _encode(batches: Iterable[pa.RecordBatch], path: str, dropout: float, seed: int) -> Iterator[pa.RecordBatch]:
     model, limit = load_model(path), np.uint64(min(dropout * 2.0 ** 64, 2.0 ** 64 - 2048))
-    for chunk in chunks(batches, limit=300_000):
+    for chunk in chunks(batches, limit=600_000):
         data, starts = _with_space(chunk)
         space = data == 0x20
         cut = space.copy()
@@ -118,22 +107,26 @@ def _encode(batches: Iterable[pa.RecordBatch], path: str, dropout: float, seed:
         end = np.append(begin[1:], len(data))[:len(begin)]
         row = np.searchsorted(starts, begin, "right") - 1
         words, which, back = np.unique(hash_spans(data, begin, end), return_index=True, return_inverse=True)
-        pieces, counts, offered = _merged(data, begin[which], end[which], model)
-        if dropout:
+        made: list = []
+        pieces, counts = _merged(data, begin[which], end[which], model, made=made)
+        if dropout and made:
             salt = mix(np.asarray(chunk.rows.column("salt")).view(np.uint64) + np.uint64(seed))
             keys = mix(words[back] ^ mix(salt[row] + (begin - starts[row]).astype(np.uint64)))
 
             def skip(unit: np.ndarray, place: np.ndarray, merge: np.ndarray) -> np.ndarray:
                 return mix(keys[unit] + mix((place << 32 | model.table.result[merge]).view(np.uint64))) < limit
 
-            # A place whose word is offered no merge that it skips has the word's plain pieces.
-            unit, place, merge = offered
+            # Where none of a word's plain merges is skipped, the word has its plain pieces.
+            unit, place, merge = (np.concatenate(x) for x in zip(*made))
+            by = np.argsort(unit, kind="stable")
+            unit, place, merge = unit[by], place[by], merge[by]
             first = np.searchsorted(unit, np.arange(len(words) + 1))
             some = np.diff(first)[back]
             at, tried = np.repeat(np.arange(len(back)), some), ragged_range(first[back], some)
-            other = np.unique(at[skip(at, place[tried], merge[tried])])
+            other = at[skip(at, place[tried], merge[tried])]  # in order
+            other = other[np.append(True, other[1:] != other[:-1])] if len(other) else other
             back[other] = len(words) + np.arange(len(other))
-            more, more_counts, _ = _merged(data, begin[other], end[other], model, lambda unit, *what: skip(other[unit], *what))
+            more, more_counts = _merged(data, begin[other], end[other], model, lambda unit, *what: skip(other[unit], *what))
             pieces, counts = np.concatenate([pieces, more]), np.concatenate([counts, more_counts])
         first = np.cumsum(counts) - counts
         pieces = pieces[ragged_range(first[back], counts[back])]
