@@ -22,6 +22,8 @@ from trendline.operators import mentions as M
 from trendline.operators import sketches as SK
 from trendline.operators import topics as TP
 from trendline.operators import windows as W
+from trendline.operators.bundles import topic_bundles as bundles
+from trendline.operators.places import freed_places as freed
 from trendline.operators.recommendations import group_recommendations as recommend
 from trendline.plans import corrections as C
 from trendline.plans import trending as T
@@ -223,6 +225,11 @@ def attendance_timeline(spark: SparkSession, tables_dir: str) -> DataFrame:
     return AR.attendance_timeline(archive_of(spark, tables_dir))
 
 
+def freed_places(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every place that a member gave back at an event, and the RSVP that took it."""
+    return freed(archive_of(spark, tables_dir))
+
+
 def group_topic_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Topics on which a group's RSVPs and the directory's current list differ."""
     return GR.group_topic_drift(lines_of(spark, tables_dir), read_table(spark, tables_dir, "directory_topics"))
@@ -289,6 +296,16 @@ def topic_cooccurrence(spark: SparkSession, tables_dir: str) -> DataFrame:
     return TP.topic_cooccurrence(lines_of(spark, tables_dir))
 
 
+def reach_by_place_level(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Members reached per day in every city, state and country, and overall."""
+    return SK.reach_by_place_level(lines_of(spark, tables_dir))
+
+
+def topic_bundles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sets of three or more topics that one group in twenty lists together."""
+    return bundles(read_table(spark, tables_dir, "group_directory"))
+
+
 def topic_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
     return GRAPH.topic_clusters(lines_of(spark, tables_dir))
 

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from trendline.functions import rsvp_json as J
 from trendline.functions.time import bucket_start, epoch_ms, utc_day
-from trendline.operators.mentions import topic_mentions, with_document
+from trendline.operators.mentions import place_of, topic_mentions, with_document
 from trendline.operators.topics import member_topics
 
 HLL_LG_K = 12  # 4096 buckets: about 1.6% relative standard error
@@ -44,6 +44,25 @@ def approx_member_reach_per_topic(lines: DataFrame, *, window_s: int = 3600,
         F.hll_sketch_estimate(F.hll_union_agg("sketch")).cast("bigint").alias("members_estimate"))
 
 
+def reach_by_place_level(lines: DataFrame, *, lg_k: int = HLL_LG_K) -> DataFrame:
+    """Approximate distinct members per UTC day in every city, state and country, and overall.
+
+    ``day, level, country, state, city, members_estimate``; places above the row's level are
+    set and those below are null.  Lines are read into one sketch per day and city, and the
+    higher levels are unions of these, so a member active in two cities counts once above them.
+    """
+    doc, places = F.col("doc"), ["country", "state", "city"]
+    rows = with_document(lines, "arrival_ts").select(
+        utc_day(F.col("arrival_ts")).alias("day"), *[place_of(doc, part).alias(part) for part in places],
+        J.integer_at(doc, "$.member.member_id").alias("member_id")).where(F.col("member_id").isNotNull())
+    cities = rows.groupBy("day", *places).agg(F.hll_sketch_agg("member_id", lg_k).alias("sketch"))
+    level = (F.when(F.grouping("country") == 1, "all").when(F.grouping("state") == 1, "country")
+              .when(F.grouping("city") == 1, "state").otherwise("city"))
+    return cities.groupingSets([["day", *places[:i]] for i in range(4)], "day", *places).agg(
+        level.alias("level"), F.hll_sketch_estimate(F.hll_union_agg("sketch")).cast("bigint").alias("members_estimate")).select(
+        "day", "level", *places, "members_estimate")
+
+
 def _lag(arrival_ms: Column, mtime: Column) -> Column:
     """Arrival less modification time, held at the BIGINT limits."""
     limit = F.when(mtime < 0, F.lit((1 << 63) - 1)).when(mtime > 0, F.lit(-(1 << 63)))
