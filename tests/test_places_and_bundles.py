@@ -10,10 +10,10 @@ import pytest
 from tests.helpers import bag, lines_frame
 from trendline import jobs
 from trendline.operators.bundles import topic_bundles
-from trendline.operators.places import freed_places
+from trendline.operators.places import attendance_before_start, freed_places
 from trendline.operators.sketches import reach_by_place_level
 
-ARCHIVE = "rsvp_id long, mtime long, response string, event struct<event_id:string>"
+ARCHIVE = "rsvp_id long, mtime long, response string, event struct<event_id:string,time:long>"
 
 
 def places_of(rows):
@@ -43,7 +43,7 @@ def test_freed_places_go_to_the_next_in_line(spark, span_ms):
                 for _ in range(250)}
     rows = [(*key, *value) for key, value in versions.items()]
     rows += rows[::5]  # copies
-    table = spark.createDataFrame([(*r[:3], (r[3],) if r[3] else None) for r in rows], ARCHIVE)
+    table = spark.createDataFrame([(*r[:3], (r[3], None) if r[3] else None) for r in rows], ARCHIVE)
     want = places_of(rows)
     assert bag(freed_places(table, span_ms=span_ms).collect()) == bag(want)
     assert {place[3] is None for place in want} == {True, False}
@@ -54,6 +54,28 @@ def test_freed_places_of_the_archive(spark, odd_tables):
     assert bag(jobs.freed_places(spark, odd_tables).collect()) == bag(places_of([tuple(r) for r in rows]))
 
 
+def test_attendance_before_start(spark):
+    draw, day = random.Random(3), 86_400_000
+    starts = {"a": 12 * day, "b": 5 * day + 1, "c": 40 * day, "d": None}
+    versions = {(draw.randrange(60), draw.choice([draw.randrange(14) * day, draw.randrange(14 * day)])): (draw.choice(["yes", "no"]), draw.choice("aabcd"))
+                for _ in range(300)}
+    rows = [(*key, *value) for key, value in versions.items()]
+
+    def going(event, until):
+        last = {rsvp: (response, e) for rsvp, at, response, e in sorted(rows, key=lambda r: r[1]) if at <= until}
+        return {rsvp for rsvp, answer in last.items() if answer == ("yes", event)}
+
+    want = []
+    for event, start in starts.items():
+        if start is not None:
+            moments = sorted({at for _, at, *_ in rows if start - day < at <= start})
+            late = sum(len(going(event, at - 1) - going(event, at)) for at in moments)
+            want.append((event, *(len(going(event, start - days * day)) for days in (7, 1, 0)), late))
+    table = spark.createDataFrame([(*r[:3], (r[3], starts[r[3]])) for r in rows + rows[::4]], ARCHIVE)
+    assert bag(attendance_before_start(table).collect()) == bag(want)
+    assert attendance_before_start(table.limit(0)).count() == 0
+
+
 def test_bundles_are_frequent_and_as_large_as_they_can_be(spark):
     draw = random.Random(2)
     lists = [draw.sample("abcdefg", draw.randrange(8)) for _ in range(60)] + [["x", "Y", "z", "w"]] * 9

@@ -19,11 +19,11 @@ from trendline.operators import graph as GRAPH
 from trendline.operators import groups as GR
 from trendline.operators import members as MB
 from trendline.operators import mentions as M
+from trendline.operators import places as PL
 from trendline.operators import sketches as SK
 from trendline.operators import topics as TP
 from trendline.operators import windows as W
 from trendline.operators.bundles import topic_bundles as bundles
-from trendline.operators.places import freed_places as freed
 from trendline.operators.recommendations import group_recommendations as recommend
 from trendline.plans import corrections as C
 from trendline.plans import trending as T
@@ -227,7 +227,12 @@ def attendance_timeline(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def freed_places(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every place that a member gave back at an event, and the RSVP that took it."""
-    return freed(archive_of(spark, tables_dir))
+    return PL.freed_places(archive_of(spark, tables_dir))
+
+
+def attendance_before_start(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How full every event was a week and a day before it began, and how many cancelled late."""
+    return PL.attendance_before_start(archive_of(spark, tables_dir))
 
 
 def group_topic_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
