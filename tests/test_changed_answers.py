@@ -6,6 +6,7 @@ import random
 from tests.helpers import bag
 from tests.test_streaming import land, run_to_end
 from trendline.sources.feed import stream_lines
+from trendline.streaming import answers
 from trendline.streaming.answers import start_changed_answers
 
 
@@ -41,3 +42,17 @@ def test_changed_answers_are_alerted_once_across_restarts(spark, tmp_path):
         run_to_end(start_changed_answers(stream_lines(spark, feed, max_files_per_trigger=1), table, checkpoint, lateness_s=100, within_s=20))
     want = alerts_of(rows, 20)
     assert bag(spark.read.parquet(table).collect()) == bag(want) and len(want) > 20
+
+
+def test_state_is_kept_in_shares_of_many_members(spark, tmp_path, monkeypatch):
+    """Python is called once for each share, not for each member and event."""
+    monkeypatch.setattr(answers, "SHARES", 3)
+    feed, table, checkpoint = (str(tmp_path / name) for name in ("feed", "table", "checkpoint"))
+    rows = [(i + 1, 100 + i // 40, i % 40, "a", i, "no" if i >= 40 and i % 2 else "yes") for i in range(80)]  # made-up answers
+    batch = [(second, json.dumps({"member": {"member_id": member}, "event": {"event_id": event}, "mtime": mtime, "response": response}))
+             for _, second, member, event, mtime, response in rows]
+    land(spark, feed, [batch], start=0)
+    query = start_changed_answers(stream_lines(spark, feed), table, checkpoint, lateness_s=100)
+    run_to_end(query)
+    assert bag(spark.read.parquet(table).collect()) == bag(alerts_of(rows, 86_400))
+    assert 0 < query.lastProgress["stateOperators"][0]["numRowsTotal"] <= 3

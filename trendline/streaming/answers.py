@@ -1,7 +1,8 @@
 """Streamed alerts on members who go back on an answer.
 
 Spark keeps the last answer of every member to every event as state, and drops it once it
-is too old to matter.  Python sees the new answers of one member to one event at a time.
+is too old to matter.  Members' answers are dealt into a fixed number of shares, and Python
+sees the new answers of one share at a time.
 """
 
 from __future__ import annotations
@@ -19,24 +20,36 @@ from trendline.operators.mentions import with_document
 from trendline.streaming.jobs import _start_single, set_trigger
 
 _ALERT = "member_id long, event_id string, line_id long, response string, previous_line_id long, previous_response string, after_ms long"
-_LAST = "line_id long, arrival_us long, mtime long, response string"
+_LAST = ("member_id array<long>, event_id array<string>, line_id array<long>, arrival_us array<long>, mtime array<long>, "
+         "response array<string>")
+_ANSWER = ("member_id", "event_id", "line_id", "arrival_us", "mtime", "response")
+# A call to Python costs milliseconds, however few answers it gets, so calls must not grow with the feed.  Fewer shares
+# would make small batches rewrite more of the state.  Checkpoints depend on this number.
+SHARES = 4096
 
 
-def _alerts(key: tuple, batches: Iterable[pd.DataFrame], state: GroupState, within_us: int) -> Iterator[pd.DataFrame]:
+def _alerts(batches: Iterable[pd.DataFrame], state: GroupState, within_us: int) -> Iterator[pd.DataFrame]:
     if state.hasTimedOut:
         state.remove()
         return
-    last, found = state.getOption, []
+    lasts = {row[:2]: row[2:] for row in zip(*(state.getOption or ()))}
+    found = []
     answers = pd.concat(batches).sort_values("line_id")
-    for row in zip(*(answers[name].tolist() for name in ("line_id", "arrival_us", "mtime", "response"))):
+    for member, event, *row in zip(*(answers[name].tolist() for name in _ANSWER)):
+        last = lasts.get((member, event))
         if last and row[1] - last[1] < within_us:
             if row[2] <= last[2]:
                 continue  # delivered again, or overtaken by a newer answer
             if row[3] != last[3]:
-                found.append((*key, row[0], row[3], last[0], last[3], (row[1] - last[1]) // 1000))
-        last = row
-    state.update(last)
-    state.setTimeoutTimestamp(max((last[1] + within_us) // 1000, state.getCurrentWatermarkMs()) + 1)
+                found.append((member, event, row[0], row[3], last[0], last[3], (row[1] - last[1]) // 1000))
+        lasts[member, event] = row
+    watermark_ms = state.getCurrentWatermarkMs()
+    kept = [(*key, *last) for key, last in lasts.items() if last[1] + within_us > watermark_ms * 1000]
+    if kept:
+        state.update(tuple(map(list, zip(*kept))))
+        state.setTimeoutTimestamp(max((max(last[3] for last in kept) + within_us) // 1000, watermark_ms) + 1)
+    elif state.exists:
+        state.remove()
     if found:
         yield pd.DataFrame(found, columns=[column.split()[0] for column in _ALERT.split(", ")])
 
@@ -55,8 +68,9 @@ def changed_answers(lines: DataFrame, *, within_s: int = 86_400) -> DataFrame:
         J.integer_at(doc, "$.member.member_id").alias("member_id"), J.text_at(doc, "$.event.event_id").alias("event_id"),
         "line_id", "arrival_ts", F.unix_micros("arrival_ts").alias("arrival_us"), J.integer_at(doc, "$.mtime").alias("mtime"),
         J.text_at(doc, "$.response").alias("response")).dropna()
-    return answers.groupBy("member_id", "event_id").applyInPandasWithState(
-        lambda key, batches, state: _alerts(key, batches, state, within_s * 1_000_000),
+    dealt = answers.withColumn("share", F.pmod(F.xxhash64("member_id", "event_id"), F.lit(SHARES)))
+    return dealt.groupBy("share").applyInPandasWithState(
+        lambda key, batches, state: _alerts(batches, state, within_s * 1_000_000),
         _ALERT, _LAST, "append", GroupStateTimeout.EventTimeTimeout)
 
 
